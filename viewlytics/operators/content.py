@@ -14,7 +14,10 @@ from viewlytics.functions.columns import (
     CLICKED, STARTED, WATCHED, content_title, event_date, platform, trailing_days, watched,
 )
 
-TITLE_ORDER = F.asc_nulls_last("realtitle")
+
+def title_order() -> Column:
+    """Titles ascending by code point, null last: the tie-break of every title ranking."""
+    return F.asc_nulls_last("realtitle")
 
 
 def date_column(events: DataFrame) -> Column:
@@ -31,7 +34,7 @@ def top_content(events: DataFrame, as_of: str, days: int = 7) -> DataFrame:
     return (
         recent.groupBy(content_title().alias("realtitle"))
         .agg(F.sum("properties.video_length").alias("totalLengthOfVideoWatched"))
-        .orderBy(F.desc_nulls_last("totalLengthOfVideoWatched"), TITLE_ORDER)
+        .orderBy(F.desc_nulls_last("totalLengthOfVideoWatched"), title_order())
     )
 
 
@@ -40,7 +43,7 @@ def top_titles_by_views(events: DataFrame, n: int = 10) -> DataFrame:
     return (
         watched(events).groupBy(content_title().alias("realtitle"))
         .agg(F.count(F.lit(1)).alias("totalNoOfViews"))
-        .orderBy(F.desc("totalNoOfViews"), TITLE_ORDER)
+        .orderBy(F.desc("totalNoOfViews"), title_order())
         .limit(n)
     )
 
@@ -50,7 +53,7 @@ def top_titles_by_length(events: DataFrame, n: int = 10) -> DataFrame:
     return (
         watched(events).groupBy(content_title().alias("realtitle"))
         .agg(F.sum("properties.video_length").alias("totalLengthOfVideoWatched"))
-        .orderBy(F.desc_nulls_last("totalLengthOfVideoWatched"), TITLE_ORDER)
+        .orderBy(F.desc_nulls_last("totalLengthOfVideoWatched"), title_order())
         .limit(n)
     )
 
@@ -81,7 +84,7 @@ def top_titles_per_platform(events: DataFrame, n: int = 10) -> DataFrame:
         .groupBy(platform().alias("platform"), content_title().alias("realtitle"))
         .agg(F.count(F.lit(1)).alias("views"))
     )
-    ranked = Window.partitionBy("platform").orderBy(F.desc("views"), TITLE_ORDER)
+    ranked = Window.partitionBy("platform").orderBy(F.desc("views"), title_order())
     return (
         counts.withColumn("rank", F.row_number().over(ranked))
         .where(F.col("rank") <= n)

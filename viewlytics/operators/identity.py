@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewlytics.session import checkpoint_dir
+
 # Node ids carry their kind as a prefix. User ids sort first, so a component's smallest node is its smallest user.
 _USER, _DEVICE, _COOKIE = "0", "1", "2"
 # Placeholder user ids (only zeros and hyphens) stand for many devices and would merge unrelated people.
@@ -58,6 +60,7 @@ def connected_labels(edges: DataFrame) -> DataFrame:
 
 def identity_components(events: DataFrame) -> DataFrame:
     """One row per user id: userId, componentId (smallest user id linked to it), componentUsers, devices."""
+    checkpoint_dir(events.sparkSession)
     labels = connected_labels(identity_edges(events))
     sizes = labels.groupBy("label").agg(
         F.count_if(F.col("node").startswith(_USER)).alias("componentUsers"),

@@ -7,6 +7,7 @@ small into broadcast joins. All instants are handled in UTC.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -33,11 +34,19 @@ def build_session(app_name: str = "viewlytics", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from the session (``spark.checkpoint.dir``)."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
+    """The cluster's shared checkpoint folder, from the session (``spark.checkpoint.dir``).
+
+    On a cluster the setting is required: executors on other machines must reach the folder. A local-mode session
+    without one (a single machine, as in tests) gets a new temporary folder, set as its checkpoint folder.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if folder:
+        return folder
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return folder
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="viewlytics-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
