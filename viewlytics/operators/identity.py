@@ -40,21 +40,25 @@ def identity_edges(events: DataFrame) -> DataFrame:
 def connected_labels(edges: DataFrame) -> DataFrame:
     """For every node, the smallest node id of its connected component: node, label.
 
-    ``edges`` must hold both directions; every node with an edge gets a label.
+    ``edges`` must hold both directions; every node with an edge gets a label. Each round offers every node its
+    neighbours' labels, keeps the smallest (a node's own label included, so labels only fall), then lets each node
+    adopt its label's own label. The round's labels, with the previous label alongside, are checkpointed; the
+    test for change then reads that checkpoint without recomputing anything.
     """
     labels = edges.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct().checkpoint()
     while True:
-        offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"),
-                                                                                     "label")
-        best = offered.unionByName(labels).groupBy("node").agg(F.min("label").alias("label"))
+        offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(
+            F.col("src").alias("node"), "label", F.lit(None).cast("string").alias("old"))
+        own = labels.select("node", "label", F.col("label").alias("old"))
+        best = offered.unionByName(own).groupBy("node").agg(F.min("label").alias("label"), F.max("old").alias("old"))
         via = best.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        jumped = best.join(via, "label", "left").select("node", F.least("label", F.coalesce("jump", "label"))
-                                                        .alias("label"))
-        updated = jumped.checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+        updated = (
+            best.join(via, "label", "left")
+            .select("node", F.least("label", F.coalesce("jump", "label")).alias("label"), "old")
+            .checkpoint()
+        )
+        labels = updated.select("node", "label")
+        if updated.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
 
 

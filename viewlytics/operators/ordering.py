@@ -29,18 +29,18 @@ def consecutive_pairs(rows: DataFrame, key: str, instant: str, value: str,
     """Counts of neighbouring values in each key's sequence ordered by (instant, value).
 
     Returns ``key, prev, next, n``: n is how often ``prev`` is directly followed by ``next``. Null instants must be
-    filtered out by the caller.
+    filtered out by the caller. One ordered pass per (key, bucket) yields both the pairs inside each bucket and the
+    bucket's first and last values; a second, much smaller pass per key pairs each bucket's last value with the
+    next bucket's first.
     """
-    b = rows.select(key, instant, value, _bucket(instant, bucket_seconds).alias("bucket"))
     in_bucket = Window.partitionBy(key, "bucket").orderBy(instant, value)
-    inner = (
-        b.select(key, F.lag(value).over(in_bucket).alias("prev"), F.col(value).alias("next"))
-        .where(F.col("prev").isNotNull())
-        .groupBy(key, "prev", "next").agg(F.count(F.lit(1)).alias("n"))
-    )
-    ends = b.groupBy(key, "bucket").agg(
-        F.min(F.struct(instant, value))[value].alias("first"),
-        F.max(F.struct(instant, value))[value].alias("last"),
+    ordered = rows.select(key, instant, value, _bucket(instant, bucket_seconds).alias("bucket")).select(
+        key, "bucket", F.col(value).alias("next"),
+        F.lag(value).over(in_bucket).alias("prev"), F.lead(value).over(in_bucket).alias("_after"))
+    inner = ordered.where(F.col("prev").isNotNull()).groupBy(key, "prev", "next").agg(F.count(F.lit(1)).alias("n"))
+    ends = ordered.where(F.col("prev").isNull() | F.col("_after").isNull()).groupBy(key, "bucket").agg(
+        F.max_by("next", F.col("prev").isNull()).alias("first"),
+        F.max_by("next", F.col("_after").isNull()).alias("last"),
     )
     across = (
         ends.select(key, F.lag("last").over(Window.partitionBy(key).orderBy("bucket")).alias("prev"),

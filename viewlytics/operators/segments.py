@@ -18,16 +18,18 @@ def decode_messages(records: DataFrame) -> DataFrame:
 def segment_dropoff(records: DataFrame) -> DataFrame:
     """Share of a video's devices that viewed each of its segments: videoId, segmentId, devices, retention.
 
-    Device sets are deduplicated before counting, on (video, segment, device) and (video, device), so the hot video
-    spreads over its devices; the per-video totals join back on the video key.
+    Messages are decoded once and reduced to distinct (video, segment, device) triples, shuffled on all three so
+    the hot video spreads over its devices. Both counts come from those triples (Spark reuses the one shuffle), and
+    the per-video totals join back on the video key.
     """
-    views = (
+    triples = (
         decode_messages(records)
         .where(F.col("deviceId").isNotNull() & F.col("videoId").isNotNull() & F.col("segmentId").isNotNull())
         .select("videoId", "segmentId", "deviceId")
+        .distinct()
     )
-    per_segment = views.distinct().groupBy("videoId", "segmentId").agg(F.count(F.lit(1)).alias("devices"))
-    per_video = views.select("videoId", "deviceId").distinct().groupBy("videoId").agg(
+    per_segment = triples.groupBy("videoId", "segmentId").agg(F.count(F.lit(1)).alias("devices"))
+    per_video = triples.select("videoId", "deviceId").distinct().groupBy("videoId").agg(
         F.count(F.lit(1)).alias("videoDevices"))
     return per_segment.join(per_video, "videoId").select(
         "videoId", "segmentId", "devices", (F.col("devices") / F.col("videoDevices")).alias("retention"))
