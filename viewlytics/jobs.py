@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from viewlytics.functions.columns import event_date
 from viewlytics.operators import (
     ads, approx, audience, content, identity, models, playback, profile, segments, sessions, tiers,
 )
 from viewlytics.plans import profiles, reports, schema, sql, tables, validation
 from viewlytics.schemas import EVENT_SCHEMA
 from viewlytics.session import scratch_path
+from viewlytics.sources.landing import parse_record, visible_lines
 from viewlytics.sources.tables import click_events, landing_lines, segment_messages
 
 # The report date the daily reports are demonstrated for.
@@ -227,6 +229,19 @@ def segment_dropoff(spark: SparkSession, folder: str) -> DataFrame:
     return segments.segment_dropoff(segment_messages(spark, folder))
 
 
+def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every visible, non-blank landed line with its batch, file, whether it is corrupt, and the key fields parsed
+    from it (null for corrupt lines)."""
+    lines = visible_lines(landing_lines(spark, folder))
+    record = parse_record("line")
+    return lines.select(
+        "batchDate", "sourceFile", "corrupt",
+        F.when(~F.col("corrupt"), record["event"]).alias("event"),
+        F.when(~F.col("corrupt"), record["userId"]).alias("userId"),
+        F.when(~F.col("corrupt"), event_date(record["timestamp"])).alias("eventDate"),
+    )
+
+
 def input_validation(spark: SparkSession, folder: str) -> DataFrame:
     return validation.validate_batches(landing_lines(spark, folder))
 
