@@ -124,3 +124,13 @@ def test_daily_run_validates_loads_and_reports(spark, scratch):
     assert platforms == [("WEB", "4"), (None, "2")]
     again = [tuple(r) for r in run_daily(spark, root, warehouse, reports).collect()]
     assert again == summary
+
+
+def test_variant_inference_equals_the_json_readers(spark, data_dir):
+    from viewlytics.schemas import leaf_paths
+    from viewlytics.sources.tables import landing_lines
+    lines = landing_lines(spark, f"{data_dir}/odd")
+    ours = {p: schema.type_name(t) for p, t in leaf_paths(schema.infer_schema(spark, lines))}
+    text = visible_lines(lines).where("not corrupt").select("line").rdd.map(lambda r: r[0])
+    reader = {p: schema.type_name(t) for p, t in leaf_paths(spark.read.json(text).schema) if p != "_corrupt_record"}
+    assert ours == reader and len(ours) > 152

@@ -1,11 +1,19 @@
 """What the landed JSON actually holds: the inferred schema, and fields the declared schema misses.
 
 A fixed-schema load silently drops keys it does not declare. These jobs list every leaf the landed lines carry,
-with Spark's merged JSON type, and report undeclared leaves with when and where they first appeared.
+with its merged JSON type, and report undeclared leaves with when and where they first appeared.
+
+Each line is parsed once into Spark's VARIANT type (single-quoted JSON accepted) and the per-line schemas are merged
+by the ``schema_of_variant_agg`` aggregate, map-side first, so inference is one distributed pass in the JVM and only
+the merged schema reaches the driver. Variant types map to the types Spark's JSON reader would infer: integers are
+bigint, numbers with a fraction or exponent double (integers mixed with them too), and conflicting types (string or
+object mixed with anything else) or keys that only ever hold null become string.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +21,10 @@ from pyspark.sql import types as T
 from viewlytics.schemas import EVENT_SCHEMA, leaf_paths
 from viewlytics.sources.landing import visible_lines
 
-CORRUPT_COLUMN = "_corrupt_record"
+# Variant schema tokens and the Spark SQL types they stand for: conflicts (VARIANT) and null-only keys (VOID) read as
+# strings, objects are structs.
+_CONFLICT_OR_NULL = re.compile(r"\b(VARIANT|VOID)(?=[,>]|$)")
+_OBJECT = re.compile(r"\bOBJECT<")
 
 
 def type_name(dt: T.DataType) -> str:
@@ -22,20 +33,36 @@ def type_name(dt: T.DataType) -> str:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Visible, non-blank, non-corrupt lines with batchDate and sourceFile."""
-    return visible_lines(lines).where(~F.col("corrupt"))
+    """Visible, non-blank, non-corrupt lines with batchDate, sourceFile and the line as a VARIANT ``v``."""
+    return (
+        visible_lines(lines).where(~F.col("corrupt"))
+        .select("batchDate", "sourceFile", F.from_json("line", "variant").alias("v"))
+        .where(F.col("v").isNotNull())
+    )
 
 
-def infer_schema(spark: SparkSession, lines: DataFrame) -> T.StructType:
-    """Spark's JSON schema inference over the parsed lines, merged across all of them.
+def _json_types(dt: T.DataType) -> T.DataType:
+    if isinstance(dt, T.StructType):
+        return T.StructType([T.StructField(f.name, _json_types(f.dataType)) for f in dt.fields])
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_json_types(dt.elementType))
+    if isinstance(dt, T.DecimalType) and dt.scale > 0:
+        return T.DoubleType()
+    if isinstance(dt, (T.IntegerType, T.ShortType, T.ByteType)):
+        return T.LongType()
+    if isinstance(dt, T.FloatType):
+        return T.DoubleType()
+    return dt
 
-    Integers are bigint, numbers with a fraction or exponent double, integers mixed with them double; strings or
-    objects mixed with anything else, and keys that only ever hold null, become string. Inference is a distributed
-    aggregation over every line; only the resulting schema reaches the driver.
-    """
-    text = parsed_lines(lines).select("line").rdd.map(lambda row: row[0])
-    schema = spark.read.option("allowSingleQuotes", "true").json(text).schema
-    return T.StructType([f for f in schema.fields if f.name != CORRUPT_COLUMN])
+
+def infer_schema(spark: SparkSession, lines: DataFrame) -> T.StructType:
+    """The merged schema of all parsed lines, as Spark's JSON reader would infer it."""
+    merged = parsed_lines(lines).agg(F.schema_of_variant_agg("v").alias("s")).first()["s"]
+    if merged is None or not merged.startswith("OBJECT<"):
+        return T.StructType([])
+    ddl = _OBJECT.sub("STRUCT<", _CONFLICT_OR_NULL.sub("STRING", merged))
+    parsed = T.DataType.fromDDL(ddl)
+    return _json_types(parsed)
 
 
 def schema_leaves(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -64,25 +91,18 @@ def undeclared_paths(inferred: T.StructType, declared: T.StructType = EVENT_SCHE
     return [p for p, _ in leaf_paths(inferred) if p not in known and not under_declared_leaf(p)]
 
 
-def has_key_path(line: Column, path: str) -> Column:
-    """True when the JSON text holds the dotted key path, whatever its value (null included)."""
-    parts = path.split(".")
-    current = line
-    for depth, key in enumerate(parts):
-        obj = F.from_json(current, "MAP<STRING, STRING>")
-        if depth == len(parts) - 1:
-            return F.coalesce(F.map_contains_key(obj, key), F.lit(False))
-        current = obj[key]
-    return F.lit(False)
+def has_key_path(v: Column, path: str) -> Column:
+    """True when the parsed line holds the dotted key path, whatever its value (a JSON null included)."""
+    quoted = "".join("['" + part.replace("'", "\\'") + "']" for part in path.split("."))
+    return F.variant_get(v, "$" + quoted, "variant").isNotNull()
 
 
 def schema_drift(spark: SparkSession, lines: DataFrame, declared: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Undeclared leaf paths: path, files (distinct files holding it), lines, firstBatchDate."""
     paths = undeclared_paths(infer_schema(spark, lines), declared)
-    empty = spark.createDataFrame([], "path string, files bigint, lines bigint, firstBatchDate date")
     if not paths:
-        return empty
-    found = F.filter(F.array(*[F.when(has_key_path(F.col("line"), p), F.lit(p)) for p in paths]),
+        return spark.createDataFrame([], "path string, files bigint, lines bigint, firstBatchDate date")
+    found = F.filter(F.array(*[F.when(has_key_path(F.col("v"), p), F.lit(p)) for p in paths]),
                      lambda p: p.isNotNull())
     hits = parsed_lines(lines).select("batchDate", "sourceFile", F.explode(found).alias("path"))
     return hits.groupBy("path").agg(
