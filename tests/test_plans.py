@@ -49,6 +49,8 @@ def test_csv_report_trims_quotes_and_replaces(spark, scratch):
     folder = reports.write_report(report, scratch, "topContent", "2025-05-14")
     back = [tuple(r) for r in reports.read_report(spark, folder).collect()]
     assert back == [(1, "Fig", "3"), (2, "a, b", "2"), (3, None, "1"), (4, 'say "hi"', "0")]
+    with open(glob.glob(f"{folder}/*.csv")[0]) as fh:
+        assert '"say ""hi"""' in fh.read()
     empty = report.where(F.lit(False))
     reports.write_report(empty, scratch, "topContent", "2025-05-14")
     files = glob.glob(f"{folder}/*.csv")
@@ -91,3 +93,28 @@ def test_adhoc_sql_binds_named_parameters(spark):
                                   {"event": "Viewed Page", "userId": "u3"}])
     rows = sql.run_sql(spark, events, sql.TITLE_TIER_QUERY, {"event": "Watched Video"}).collect()
     assert [(r["realtitle"], r["totalusers"], r["totalVideoLength"]) for r in rows] == [("A ", 2, 12)]
+
+
+def test_profiles_match_a_brute_force_merge(spark, scratch, data_dir):
+    from tests.test_brute_force import instant
+    events = table(spark, f"{data_dir}/odd")
+    profiles.upsert_profiles(spark, events, scratch)
+    got = {r["userId"]: tuple(r) for r in profiles.read_profiles(spark, scratch).collect()}
+    per_user = {}
+    for user, ts, plat, tier in events.select("userId", "timestamp", "context.traits.platform",
+                                              "context.traits.subscription_status").collect():
+        t = instant(ts)
+        if user is None or t is None:
+            continue
+        per_user.setdefault(user, []).append((t, plat, tier))
+
+    def latest(rows, i):
+        known = [(r[0], r[i]) for r in rows if r[i] is not None]
+        if not known:
+            return None
+        top = max(t for t, _ in known)
+        return min(v for t, v in known if t == top)
+
+    want = {u: (u, min(r[0] for r in rows), max(r[0] for r in rows), latest(rows, 1), latest(rows, 2), len(rows))
+            for u, rows in per_user.items()}
+    assert got == want
