@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlytics.functions.tags import decode_segment
@@ -18,18 +18,21 @@ def decode_messages(records: DataFrame) -> DataFrame:
 def segment_dropoff(records: DataFrame) -> DataFrame:
     """Share of a video's devices that viewed each of its segments: videoId, segmentId, devices, retention.
 
-    Messages are decoded once and reduced to distinct (video, segment, device) triples, shuffled on all three so
-    the hot video spreads over its devices. Both counts come from those triples (Spark reuses the one shuffle), and
-    the per-video totals join back on the video key.
+    Messages are decoded once. One aggregation with two grouping sets, (video, segment) and (video), counts distinct
+    devices per segment and per video in the same pass; Spark's distinct aggregation shuffles on the device too, so the hot video spreads over its
+    devices. A window over the rolled-up rows (one per segment of a video) then puts each video's total beside its
+    segments.
     """
-    triples = (
+    views = (
         decode_messages(records)
         .where(F.col("deviceId").isNotNull() & F.col("videoId").isNotNull() & F.col("segmentId").isNotNull())
         .select("videoId", "segmentId", "deviceId")
-        .distinct()
     )
-    per_segment = triples.groupBy("videoId", "segmentId").agg(F.count(F.lit(1)).alias("devices"))
-    per_video = triples.select("videoId", "deviceId").distinct().groupBy("videoId").agg(
-        F.count(F.lit(1)).alias("videoDevices"))
-    return per_segment.join(per_video, "videoId").select(
-        "videoId", "segmentId", "devices", (F.col("devices") / F.col("videoDevices")).alias("retention"))
+    rolled = views.groupingSets([["videoId", "segmentId"], ["videoId"]], "videoId", "segmentId").agg(
+        F.count_distinct("deviceId").alias("devices"), F.grouping("segmentId").alias("_video"))
+    per_video = F.max(F.when(F.col("_video") == 1, F.col("devices"))).over(Window.partitionBy("videoId"))
+    return (
+        rolled.withColumn("videoDevices", per_video)
+        .where(F.col("_video") == 0)
+        .select("videoId", "segmentId", "devices", (F.col("devices") / F.col("videoDevices")).alias("retention"))
+    )
