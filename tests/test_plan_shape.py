@@ -33,3 +33,16 @@ def test_no_python_evaluation_in_plans(spark, data_dir, name):
     text = plan(getattr(jobs, name)(spark, f"{data_dir}/sf0.001"))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text, name
+
+
+def test_top_content_prunes_event_table_partitions(spark, data_dir, scratch):
+    from viewlytics.operators.content import top_content
+    from viewlytics.plans.tables import append_events
+    from viewlytics.sources.tables import click_events
+    name = "pruned_" + scratch.rsplit("-", 1)[-1]
+    append_events(click_events(spark, f"{data_dir}/sf0.001"), name, f"{scratch}/t")
+    text = plan(top_content(spark.table(name), "2025-05-14"))
+    scan = [line for line in text.splitlines() if line.startswith("PartitionFilters")][0]
+    assert "eventDate" in scan and "Watched Video" in scan
+    rows = top_content(spark.table(name), "2025-05-14").collect()
+    assert rows == top_content(click_events(spark, f"{data_dir}/sf0.001"), "2025-05-14").collect()
