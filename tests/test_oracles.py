@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import diff, duckdb_rows, spark_rows
 from viewlytics import jobs
-from viewlytics.operators import ads, audience, content, playback, profile, tiers
+from viewlytics.operators import ads, audience, content, playback, profile, segments, sessions, tiers
 from viewlytics.plans import reports
 
 CASES = {
@@ -44,6 +44,14 @@ CASES = {
     "late_arrivals": (jobs.late_arrivals, profile.LATE_ARRIVALS_SQL),
     "top_content_by_date": (jobs.top_content_by_date, reports.TOP_CONTENT_BY_DATE_SQL),
     "preferred_platform_by_date": (jobs.preferred_platform_by_date, reports.PREFERRED_PLATFORM_BY_DATE_SQL),
+    "playback_tags": (jobs.playback_tags, playback.PLAYBACK_TAGS_SQL),
+    "requested_tags": (jobs.requested_tags, playback.REQUESTED_TAGS_SQL),
+    "client_capabilities": (jobs.client_capabilities, playback.CLIENT_CAPABILITIES_SQL),
+    "resolution_matrix": (jobs.resolution_matrix, playback.RESOLUTION_MATRIX_SQL),
+    "codec_support_by_platform": (jobs.codec_support_by_platform, playback.CODEC_SUPPORT_BY_PLATFORM_SQL),
+    "segment_dropoff": (jobs.segment_dropoff, segments.SEGMENT_DROPOFF_SQL),
+    "watch_sessions": (jobs.watch_sessions, sessions.WATCH_SESSIONS_SQL),
+    "field_null_counts": (jobs.field_null_counts, profile.FIELD_NULL_COUNTS_SQL),
 }
 
 

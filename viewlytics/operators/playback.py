@@ -163,3 +163,63 @@ FROM click_events
 WHERE event = 'Watched Video' AND properties.total_buffer_time IS NOT NULL AND properties.watch_time IS NOT NULL
 GROUP BY 1
 """
+
+# A tag is parsed only when it is valid JSON; its fields count only when it is an object.
+_TAG_FIELDS_SQL = ", ".join(
+    f"CASE WHEN json_type(tag) = 'OBJECT' THEN json_extract_string(tag, '$.\"{k}\"') END AS {k}" for k in TAG_FIELDS
+)
+
+PLAYBACK_TAGS_SQL = f"""
+WITH t AS (
+    SELECT CASE WHEN json_valid(properties.playback_tag) THEN CAST(properties.playback_tag AS JSON) END AS tag
+    FROM click_events WHERE properties.playback_tag IS NOT NULL
+)
+SELECT {_TAG_FIELDS_SQL} FROM t
+"""
+
+REQUESTED_TAGS_SQL = f"""
+WITH t AS (
+    SELECT CASE WHEN json_valid(properties.requested_tag) THEN CAST(properties.requested_tag AS JSON) END AS tag
+    FROM click_events WHERE properties.playback_tag IS NOT NULL
+)
+SELECT {_TAG_FIELDS_SQL} FROM t
+"""
+
+CLIENT_CAPABILITIES_SQL = """
+WITH t AS (
+    SELECT CASE WHEN json_valid(properties.client_capabilities)
+                THEN CAST(properties.client_capabilities AS JSON) END AS caps
+    FROM click_events WHERE properties.playback_tag IS NOT NULL
+), o AS (SELECT CASE WHEN json_type(caps) = 'OBJECT' THEN caps END AS caps FROM t)
+SELECT CASE WHEN json_type(caps, '$.video_codec') = 'ARRAY'
+            THEN CAST(json_extract(caps, '$.video_codec') AS VARCHAR[]) END AS video_codec,
+""" + ",\n".join(
+    f"       json_extract_string(caps, '$.\"{k}\"') AS {k}"
+    for k in ("containers", "audio_channel", "encryption", "widevine_security_level", "widevine_hdcp_version", "ads",
+              "dvr", "dynamicRange", "ladder", "package", "resolution")
+) + "\nFROM o\n"
+
+RESOLUTION_MATRIX_SQL = """
+WITH t AS (
+    SELECT CASE WHEN json_valid(properties.requested_tag) THEN CAST(properties.requested_tag AS JSON) END AS r,
+           CASE WHEN json_valid(properties.playback_tag) THEN CAST(properties.playback_tag AS JSON) END AS p
+    FROM click_events WHERE event = 'Watched Video'
+)
+SELECT CASE WHEN json_type(r) = 'OBJECT' THEN json_extract_string(r, '$.resolution') END AS requested,
+       CASE WHEN json_type(p) = 'OBJECT' THEN json_extract_string(p, '$.resolution') END AS served,
+       count(*) AS views
+FROM t GROUP BY 1, 2
+"""
+
+CODEC_SUPPORT_BY_PLATFORM_SQL = """
+WITH t AS (
+    SELECT context.traits.platform AS platform, context.traits.device_id AS device,
+           CASE WHEN json_valid(properties.client_capabilities)
+                THEN CAST(properties.client_capabilities AS JSON) END AS caps
+    FROM click_events WHERE context.traits.device_id IS NOT NULL
+), c AS (
+    SELECT platform, device, CAST(json_extract(caps, '$.video_codec') AS VARCHAR[]) AS codecs
+    FROM t WHERE json_type(caps) = 'OBJECT' AND json_type(caps, '$.video_codec') = 'ARRAY'
+), e AS (SELECT platform, device, unnest(codecs) AS codec FROM c)
+SELECT platform, codec, count(DISTINCT device) AS devices FROM e WHERE codec IS NOT NULL GROUP BY platform, codec
+"""

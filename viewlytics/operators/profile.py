@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from viewlytics.operators.content import date_column
-from viewlytics.schemas import RECORD_COLUMNS, leaf_paths
+from viewlytics.schemas import EVENT_SCHEMA, RECORD_COLUMNS, leaf_paths
 
 
 def distinct_records(events: DataFrame) -> DataFrame:
@@ -101,3 +101,15 @@ WITH d AS ({_DATED})
 SELECT landing_date, CAST(landing_date - eventDate AS INTEGER) AS lagDays, count(*) AS rows
 FROM d GROUP BY 1, 2
 """
+
+
+
+def _quoted(path: str) -> str:
+    return ".".join(f'"{part}"' for part in path.split("."))
+
+
+FIELD_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{path}' AS path, count(*) FILTER (WHERE {_quoted(path)} IS NULL) AS nulls, count(*) AS rows "
+    "FROM click_events"
+    for path, _ in leaf_paths(EVENT_SCHEMA)
+)

@@ -36,3 +36,33 @@ def segment_dropoff(records: DataFrame) -> DataFrame:
         .where(F.col("_video") == 0)
         .select("videoId", "segmentId", "devices", (F.col("devices") / F.col("videoDevices")).alias("retention"))
     )
+
+
+# Bus records decoded as decode_messages does: strings only from JSON strings, ids only from 32-bit JSON integers.
+DECODED_MESSAGES_SQL = """
+SELECT partition, "offset",
+       CASE WHEN json_type(j, '$.deviceId') = 'VARCHAR' THEN json_extract_string(j, '$.deviceId') END AS deviceId,
+       CASE WHEN json_type(j, '$.userId') = 'VARCHAR' THEN json_extract_string(j, '$.userId') END AS userId,
+       CASE WHEN json_type(j, '$.videoId') IN ('BIGINT', 'UBIGINT')
+             AND CAST(json_extract(j, '$.videoId') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(json_extract(j, '$.videoId') AS INTEGER) END AS videoId,
+       CASE WHEN json_type(j, '$.segmentId') IN ('BIGINT', 'UBIGINT')
+             AND CAST(json_extract(j, '$.segmentId') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+            THEN CAST(json_extract(j, '$.segmentId') AS INTEGER) END AS segmentId
+FROM (
+    SELECT partition, "offset", CASE WHEN json_type(parsed) = 'OBJECT' THEN parsed END AS j
+    FROM (
+        SELECT partition, "offset", CASE WHEN json_valid(decode(value)) THEN CAST(decode(value) AS JSON) END AS parsed
+        FROM segment_messages
+    )
+)
+"""
+
+SEGMENT_DROPOFF_SQL = f"""
+WITH d AS ({DECODED_MESSAGES_SQL}),
+v AS (SELECT * FROM d WHERE deviceId IS NOT NULL AND videoId IS NOT NULL AND segmentId IS NOT NULL),
+s AS (SELECT videoId, segmentId, count(DISTINCT deviceId) AS devices FROM v GROUP BY 1, 2),
+t AS (SELECT videoId, count(DISTINCT deviceId) AS total FROM v GROUP BY 1)
+SELECT s.videoId, s.segmentId, s.devices, CAST(s.devices AS DOUBLE) / t.total AS retention
+FROM s JOIN t USING (videoId)
+"""

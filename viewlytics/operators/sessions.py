@@ -21,3 +21,26 @@ def watch_sessions(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
     return gap_sessions(rows, "userId", "instant", gap_minutes * 60, "isWatched").select(
         "userId", "sessionStart", "sessionEnd", "events", "watched")
+
+
+WATCH_SESSIONS_SQL = """
+WITH r AS (
+    SELECT userId, event,
+           CASE WHEN regexp_matches("timestamp",
+                     '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$')
+                THEN try_cast(CASE WHEN regexp_matches("timestamp", '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN "timestamp"
+                                   ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) END AS instant
+    FROM click_events WHERE userId IS NOT NULL
+), g AS (
+    SELECT *, CASE WHEN instant - lag(instant) OVER (PARTITION BY userId ORDER BY instant) > INTERVAL 30 MINUTE
+                   THEN 1 ELSE 0 END AS new_session
+    FROM r WHERE instant IS NOT NULL
+), s AS (
+    SELECT *, sum(new_session) OVER (PARTITION BY userId ORDER BY instant
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS n
+    FROM g
+)
+SELECT userId, min(instant) AS sessionStart, max(instant) AS sessionEnd, count(*) AS events,
+       count(*) FILTER (WHERE event = 'Watched Video') AS watched
+FROM s GROUP BY userId, n
+"""
