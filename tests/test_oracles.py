@@ -5,7 +5,7 @@ import pytest
 from tests.compare import diff, duckdb_rows, spark_rows
 from viewlytics import jobs
 from viewlytics.operators import ads, audience, content, playback, profile, segments, sessions, tiers
-from viewlytics.plans import reports
+from viewlytics.plans import profiles, reports, tables
 
 CASES = {
     "top_content": (jobs.top_content, content.TOP_CONTENT_SQL),
@@ -52,6 +52,10 @@ CASES = {
     "segment_dropoff": (jobs.segment_dropoff, segments.SEGMENT_DROPOFF_SQL),
     "watch_sessions": (jobs.watch_sessions, sessions.WATCH_SESSIONS_SQL),
     "field_null_counts": (jobs.field_null_counts, profile.FIELD_NULL_COUNTS_SQL),
+    "table_append": (jobs.table_append, tables.APPENDED_EVENT_COUNTS_SQL),
+    "json_export": (jobs.json_export, tables.JSON_EXPORT_SUMMARY_SQL),
+    "csv_report": (jobs.csv_report, reports.TOP_CONTENT_CSV_SQL),
+    "user_profile_upsert": (jobs.user_profile_upsert, profiles.USER_PROFILES_SQL),
 }
 
 

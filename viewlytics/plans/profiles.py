@@ -90,3 +90,31 @@ def read_profiles(spark: SparkSession, root: str) -> DataFrame:
     return _snapshot(spark, root, version).select(
         "userId", "firstSeen", "lastSeen", F.col("platformPick.value").alias("platform"),
         F.col("tierPick.value").alias("subscription_status"), "events")
+
+
+# Profiles of all click_events applied at once: the result any grouping of batches must give.
+USER_PROFILES_SQL = """
+WITH r AS (
+    SELECT userId, context.traits.platform AS platform, context.traits.subscription_status AS tier,
+           CASE WHEN regexp_matches("timestamp",
+                     '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$')
+                THEN try_cast(CASE WHEN regexp_matches("timestamp", '(Z|[+-][0-9]{2}:[0-9]{2})$') THEN "timestamp"
+                                   ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ) END AS instant
+    FROM click_events WHERE userId IS NOT NULL
+), v AS (SELECT * FROM r WHERE instant IS NOT NULL),
+p AS (
+    SELECT v.userId, min(v.platform) AS platform FROM v
+    JOIN (SELECT userId, max(instant) AS t FROM v WHERE platform IS NOT NULL GROUP BY userId) m
+      ON v.userId = m.userId AND v.instant = m.t
+    WHERE v.platform IS NOT NULL GROUP BY v.userId
+),
+s AS (
+    SELECT v.userId, min(v.tier) AS tier FROM v
+    JOIN (SELECT userId, max(instant) AS t FROM v WHERE tier IS NOT NULL GROUP BY userId) m
+      ON v.userId = m.userId AND v.instant = m.t
+    WHERE v.tier IS NOT NULL GROUP BY v.userId
+),
+a AS (SELECT userId, min(instant) AS firstSeen, max(instant) AS lastSeen, count(*) AS events FROM v GROUP BY userId)
+SELECT a.userId, a.firstSeen, a.lastSeen, p.platform, s.tier AS subscription_status, a.events
+FROM a LEFT JOIN p USING (userId) LEFT JOIN s USING (userId)
+"""
