@@ -47,13 +47,15 @@ def event_timestamps(events: DataFrame) -> DataFrame:
 def field_null_counts(events: DataFrame, columns: tuple[str, ...] = RECORD_COLUMNS) -> DataFrame:
     """For every leaf of the record columns: path, nulls (the leaf or a parent struct is null), rows.
 
-    All counts come from one aggregation pass over the data; the result is unpivoted to one row per leaf.
+    All counts come from one aggregation pass over the data (a non-null count per leaf, the simplest aggregate
+    Spark has); the result is unpivoted to one row per leaf.
     """
     schema = StructType([events.schema[c] for c in columns])
     paths = [p for p, _ in leaf_paths(schema)]
-    sums = [F.count_if(F.col(p).isNull()).alias(f"n{i}") for i, p in enumerate(paths)]
-    wide = events.agg(F.count(F.lit(1)).alias("rows"), *sums)
-    pairs = F.array(*[F.struct(F.lit(p).alias("path"), F.col(f"n{i}").alias("nulls")) for i, p in enumerate(paths)])
+    present = [F.count(F.col(p)).alias(f"n{i}") for i, p in enumerate(paths)]
+    wide = events.agg(F.count(F.lit(1)).alias("rows"), *present)
+    pairs = F.array(*[F.struct(F.lit(p).alias("path"), (F.col("rows") - F.col(f"n{i}")).alias("nulls"))
+                      for i, p in enumerate(paths)])
     return wide.select(F.inline(pairs), "rows")
 
 

@@ -3,6 +3,10 @@
 Adaptive query execution re-plans at run time: it coalesces small shuffle partitions, splits skewed join and
 rebalance partitions (one hot title or user can hold a large share of the rows), and turns joins whose side proves
 small into broadcast joins. All instants are handled in UTC.
+
+The event record has 152 leaves. Spark turns off whole-stage code generation and the vectorized Parquet reader for
+plans wider than ``spark.sql.codegen.maxFields`` (100 by default), so jobs that read whole records (field profiles,
+duplicate checks, loads) would fall back to row-at-a-time execution; the limit is raised to cover the record.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.maxFields": "400",
     "spark.ui.enabled": "false",
 }
 
