@@ -134,3 +134,22 @@ def test_variant_inference_equals_the_json_readers(spark, data_dir):
     text = visible_lines(lines).where("not corrupt").select("line").rdd.map(lambda r: r[0])
     reader = {p: schema.type_name(t) for p, t in leaf_paths(spark.read.json(text).schema) if p != "_corrupt_record"}
     assert ours == reader and len(ours) > 152
+
+
+def test_daily_run_converges_after_a_stop_before_its_ledger_write(spark, scratch):
+    from viewlytics.plans.daily import Warehouse, update_first_seen
+    root = f"{scratch}/landing"
+    landing_zone.build(root)
+    stopped = Warehouse(f"{scratch}/stopped")
+    files = ingest.pending_files(spark, root, stopped.ledger)
+    ingest.write_events(parse_events(visible_lines(ingest.read_files(spark, [f["path"] for f in files]))),
+                        stopped.events)
+    update_first_seen(spark, stopped, ["2025-05-01", "2025-05-02"])
+    resumed = [tuple(r) for r in run_daily(spark, root, stopped.root, f"{scratch}/r1").collect()]
+    clean = [tuple(r) for r in run_daily(spark, root, f"{scratch}/clean", f"{scratch}/r2").collect()]
+    assert resumed == clean
+    for d in ("2025-05-01", "2025-05-02"):
+        for name in ("topContent", "preferredPlatform"):
+            a = [tuple(r) for r in spark.read.option("header", True).csv(f"{scratch}/r1/{d}/{name}").collect()]
+            b = [tuple(r) for r in spark.read.option("header", True).csv(f"{scratch}/r2/{d}/{name}").collect()]
+            assert a == b
