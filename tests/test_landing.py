@@ -153,3 +153,12 @@ def test_daily_run_converges_after_a_stop_before_its_ledger_write(spark, scratch
             a = [tuple(r) for r in spark.read.option("header", True).csv(f"{scratch}/r1/{d}/{name}").collect()]
             b = [tuple(r) for r in spark.read.option("header", True).csv(f"{scratch}/r2/{d}/{name}").collect()]
             assert a == b
+
+
+def test_landing_root_readers(spark, scratch):
+    from viewlytics.sources.landing import read_landing
+    landing_zone.build(scratch)
+    events = read_landing(spark, scratch)
+    assert sorted(r["userId"] or "" for r in events.collect()) == ["", "u1", "u2", "u3", "u4", "u5", "u6", "u7"]
+    types = {r[0]: r[1] for r in schema.infer_landing_schema(spark, scratch).collect()}
+    assert types["properties.playback_session_id"] == "string"

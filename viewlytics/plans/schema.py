@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlytics.schemas import EVENT_SCHEMA, leaf_paths
-from viewlytics.sources.landing import visible_lines
+from viewlytics.sources.landing import read_landing_files, visible_lines
 
 # Variant schema tokens and the Spark SQL types they stand for: conflicts (VARIANT) and null-only keys (VOID) read as
 # strings, objects are structs.
@@ -110,3 +110,8 @@ def schema_drift(spark: SparkSession, lines: DataFrame, declared: T.StructType =
         F.count(F.lit(1)).alias("lines"),
         F.min("batchDate").alias("firstBatchDate"),
     )
+
+
+def infer_landing_schema(spark: SparkSession, root: str) -> DataFrame:
+    """``inferred_schema`` of the files under a landing root, read in one parallel scan."""
+    return inferred_schema(spark, read_landing_files(spark, root))
