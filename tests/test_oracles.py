@@ -14,6 +14,9 @@ CASES = {
     "title_daily_views": (jobs.title_daily_views, content.TITLE_DAILY_VIEWS_SQL),
     "top_titles_per_platform": (jobs.top_titles_per_platform, content.TOP_TITLES_PER_PLATFORM_SQL),
     "content_funnel": (jobs.content_funnel, content.CONTENT_FUNNEL_SQL),
+    "watch_time_by_title": (jobs.watch_time_by_title, content.WATCH_TIME_BY_TITLE_SQL),
+    "report_restatements": (jobs.report_restatements, reports.REPORT_RESTATEMENTS_SQL),
+    "segment_views_by_hour": (jobs.segment_views_by_hour, segments.SEGMENT_VIEWS_BY_HOUR_SQL),
     "preferred_platform": (jobs.preferred_platform, audience.PREFERRED_PLATFORM_SQL),
     "distinct_users": (jobs.distinct_users, audience.DISTINCT_USERS_SQL),
     "platform_share": (jobs.platform_share, audience.PLATFORM_SHARE_SQL),

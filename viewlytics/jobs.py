@@ -89,6 +89,18 @@ def top_titles_per_platform(spark: SparkSession, folder: str) -> DataFrame:
     return content.top_titles_per_platform(click_events(spark, folder))
 
 
+def watch_time_by_title(spark: SparkSession, folder: str) -> DataFrame:
+    return content.watch_time_by_title(click_events(spark, folder))
+
+
+def report_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.report_restatements(click_events(spark, folder))
+
+
+def segment_views_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return segments.segment_views_by_hour(segment_messages(spark, folder))
+
+
 def content_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return content.content_funnel(click_events(spark, folder))
 

@@ -92,6 +92,19 @@ def top_titles_per_platform(events: DataFrame, n: int = 10) -> DataFrame:
     )
 
 
+def watch_time_by_title(events: DataFrame) -> DataFrame:
+    """Per title: watched events, summed ``watch_time`` and summed ``video_length``, side by side.
+
+    The daily reports measure "length watched" as the video length; this shows how far that is from the time
+    actually watched. Columns realtitle, views, watchTime, videoLength (sums skip nulls and are null when all are).
+    """
+    return (
+        watched(events).groupBy(content_title().alias("realtitle"))
+        .agg(F.count(F.lit(1)).alias("views"), F.sum("properties.watch_time").alias("watchTime"),
+             F.sum("properties.video_length").alias("videoLength"))
+    )
+
+
 def content_funnel(events: DataFrame) -> DataFrame:
     """Per title, the distinct users who clicked, started and watched it: realtitle, clicked, started, watched.
 
@@ -162,6 +175,12 @@ WITH c AS (
 SELECT platform, rank, realtitle, views FROM r WHERE rank <= 10
 """
 
+WATCH_TIME_BY_TITLE_SQL = """
+SELECT split_part(context.page.title, '-', 1) AS realtitle, count(*) AS views,
+       sum(properties.watch_time) AS watchTime, CAST(sum(properties.video_length) AS BIGINT) AS videoLength
+FROM click_events WHERE event = 'Watched Video' GROUP BY 1
+"""
+
 CONTENT_FUNNEL_SQL = """
 SELECT split_part(context.page.title, '-', 1) AS realtitle,
        count(DISTINCT CASE WHEN event = 'Content Clicked' THEN userId END) AS clicked,

@@ -38,6 +38,19 @@ def segment_dropoff(records: DataFrame) -> DataFrame:
     )
 
 
+def segment_views_by_hour(records: DataFrame) -> DataFrame:
+    """Messages per video and UTC hour of message time: videoId, hour (the hour's start), views.
+
+    The batch view of the minute-window stream: every message counts, however late it arrived, and undecodable
+    messages count under a null video.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    return (
+        records.select(hour.alias("hour"), decode_segment("value")["videoId"].alias("videoId"))
+        .groupBy("videoId", "hour").agg(F.count(F.lit(1)).alias("views"))
+    )
+
+
 # Bus records decoded as decode_messages does: strings only from JSON strings, ids only from 32-bit JSON integers.
 DECODED_MESSAGES_SQL = """
 SELECT partition, "offset",
@@ -66,3 +79,11 @@ t AS (SELECT videoId, count(DISTINCT deviceId) AS total FROM v GROUP BY 1)
 SELECT s.videoId, s.segmentId, s.devices, CAST(s.devices AS DOUBLE) / t.total AS retention
 FROM s JOIN t USING (videoId)
 """
+
+SEGMENT_VIEWS_BY_HOUR_SQL = f"""
+WITH d AS ({DECODED_MESSAGES_SQL}),
+t AS (SELECT partition, "offset", "timestamp" FROM segment_messages)
+SELECT d.videoId, CAST(time_bucket(INTERVAL 1 HOUR, t."timestamp") AS TIMESTAMPTZ) AS hour, count(*) AS views
+FROM d JOIN t ON d.partition = t.partition AND d."offset" = t."offset"
+GROUP BY 1, 2
+"""
