@@ -48,15 +48,22 @@ def field_null_counts(events: DataFrame, columns: tuple[str, ...] = RECORD_COLUM
     """For every leaf of the record columns: path, nulls (the leaf or a parent struct is null), rows.
 
     All counts come from one aggregation pass over the data (a non-null count per leaf, the simplest aggregate
-    Spark has); the result is unpivoted to one row per leaf.
+    Spark has), then ``stack`` unpivots them to one row per leaf. The statement is built as one SQL text so the
+    152-column plan is parsed and analysed once.
     """
     schema = StructType([events.schema[c] for c in columns])
     paths = [p for p, _ in leaf_paths(schema)]
-    present = [F.count(F.col(p)).alias(f"n{i}") for i, p in enumerate(paths)]
-    wide = events.agg(F.count(F.lit(1)).alias("rows"), *present)
-    pairs = F.array(*[F.struct(F.lit(p).alias("path"), (F.col("rows") - F.col(f"n{i}")).alias("nulls"))
-                      for i, p in enumerate(paths)])
-    return wide.select(F.inline(pairs), "rows")
+    counts = ", ".join(f"count({_backquoted(p)}) AS n{i}" for i, p in enumerate(paths))
+    pairs = ", ".join(f"'{p}', rows - n{i}" for i, p in enumerate(paths))
+    return events.sparkSession.sql(
+        f"SELECT stack({len(paths)}, {pairs}) AS (path, nulls), rows "
+        f"FROM (SELECT count(1) AS rows, {counts} FROM {{events}})",
+        events=events,
+    )
+
+
+def _backquoted(path: str) -> str:
+    return ".".join(f"`{part}`" for part in path.split("."))
 
 
 def late_arrivals(events: DataFrame) -> DataFrame:

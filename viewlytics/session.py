@@ -7,6 +7,8 @@ small into broadcast joins. All instants are handled in UTC.
 The event record has 152 leaves. Spark turns off whole-stage code generation and the vectorized Parquet reader for
 plans wider than ``spark.sql.codegen.maxFields`` (100 by default), so jobs that read whole records (field profiles,
 duplicate checks, loads) would fall back to row-at-a-time execution; the limit is raised to cover the record.
+Compiled code is cached per session; a larger cache keeps a long-running session that serves many different
+queries from recompiling them.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.maxFields": "400",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 
