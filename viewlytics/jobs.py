@@ -18,7 +18,7 @@ from viewlytics.operators import (
 from viewlytics.plans import profiles, reports, schema, sql, tables, validation
 from viewlytics.schemas import EVENT_SCHEMA
 from viewlytics.session import scratch_path
-from viewlytics.sources.landing import parse_record, visible_lines
+from viewlytics.sources.landing import visible_lines
 from viewlytics.sources.tables import click_events, landing_lines, segment_messages
 
 # The report date the daily reports are demonstrated for.
@@ -245,7 +245,7 @@ def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Every visible, non-blank landed line with its batch, file, whether it is corrupt, and the key fields parsed
     from it (null for corrupt lines)."""
     lines = visible_lines(landing_lines(spark, folder))
-    record = parse_record("line")
+    record = F.from_json("line", "event STRING, userId STRING, timestamp STRING")
     return lines.select(
         "batchDate", "sourceFile", "corrupt",
         F.when(~F.col("corrupt"), record["event"]).alias("event"),
