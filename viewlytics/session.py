@@ -9,6 +9,10 @@ plans wider than ``spark.sql.codegen.maxFields`` (100 by default), so jobs that
 duplicate checks, loads) would fall back to row-at-a-time execution; the limit is raised to cover the record.
 Compiled code is cached per session; a larger cache keeps a long-running session that serves many different
 queries from recompiling them.
+
+Streaming state (running counts per video segment, sketches per video) grows with the number of keys and is never
+evicted, so it lives in RocksDB state stores, off the JVM heap, with changelog checkpointing. A query's checkpoint
+records its state store provider, so a query keeps the provider it was started with.
 """
 
 from __future__ import annotations
@@ -26,6 +30,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.maxFields": "400",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
