@@ -1,5 +1,6 @@
 """Validation, quarantine, schema checks and incremental loading over a landing zone built by the test."""
 
+import glob
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -179,3 +180,12 @@ def test_quarantine_and_scan_agree_with_validation(spark, data_dir):
     for day, c in checks.items():
         assert scanned[(day, True)] == c["corrupt"]
         assert scanned[(day, False)] + scanned[(day, True)] == c["rows"]
+
+
+def test_daily_command_line(spark, scratch, capsys):
+    from viewlytics.plans.daily import main
+    landing_zone.build(f"{scratch}/landing")
+    main(["--landing", f"{scratch}/landing", "--warehouse", f"{scratch}/wh", "--reports", f"{scratch}/reports"])
+    out = capsys.readouterr().out
+    assert "2025-05-01" in out and "2025-05-02" in out
+    assert glob.glob(f"{scratch}/reports/2025-05-02/topContent/*.csv")
