@@ -18,10 +18,10 @@ def decode_messages(records: DataFrame) -> DataFrame:
 def segment_dropoff(records: DataFrame) -> DataFrame:
     """Share of a video's devices that viewed each of its segments: videoId, segmentId, devices, retention.
 
-    Messages are decoded once. One aggregation with two grouping sets, (video, segment) and (video), counts distinct
-    devices per segment and per video in the same pass; Spark's distinct aggregation shuffles on the device too, so the hot video spreads over its
-    devices. A window over the rolled-up rows (one per segment of a video) then puts each video's total beside its
-    segments.
+    Messages are decoded once. One aggregation with two grouping sets, (video, segment) and (video), counts
+    distinct devices per segment and per video in the same pass; Spark's distinct aggregation shuffles on the
+    device too, so the hot video spreads over its devices. A window over the aggregated rows (one per segment of a
+    video, plus the video's total) then puts each video's total beside its segments.
     """
     views = (
         decode_messages(records)
