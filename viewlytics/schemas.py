@@ -193,7 +193,9 @@ EVENT_SCHEMA = _struct(EVENT_FIELDS)
 RECORD_COLUMNS = ("context", "event", "properties", "sentAt", "timestamp", "type", "userId")
 
 # The eight string keys of a rendition tag (properties.requested_tag, properties.playback_tag).
-TAG_FIELDS = ("audio_channel", "container", "dynamic_range", "encryption", "ladder", "package", "resolution", "video_codec")
+TAG_FIELDS = (
+    "audio_channel", "container", "dynamic_range", "encryption", "ladder", "package", "resolution", "video_codec",
+)
 TAG_SCHEMA = T.StructType([T.StructField(name, T.StringType()) for name in TAG_FIELDS])
 
 # The keys of properties.client_capabilities: an array of codecs, then eleven strings.
