@@ -54,6 +54,7 @@ CASES = {
     "codec_support_by_platform": (jobs.codec_support_by_platform, playback.CODEC_SUPPORT_BY_PLATFORM_SQL),
     "segment_dropoff": (jobs.segment_dropoff, segments.SEGMENT_DROPOFF_SQL),
     "watch_sessions": (jobs.watch_sessions, sessions.WATCH_SESSIONS_SQL),
+    "session_watch_share": (jobs.session_watch_share, sessions.SESSION_WATCH_SHARE_SQL),
     "field_null_counts": (jobs.field_null_counts, profile.FIELD_NULL_COUNTS_SQL),
     "table_append": (jobs.table_append, tables.APPENDED_EVENT_COUNTS_SQL),
     "json_export": (jobs.json_export, tables.JSON_EXPORT_SUMMARY_SQL),

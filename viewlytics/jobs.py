@@ -161,6 +161,10 @@ def watch_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.watch_sessions(click_events(spark, folder))
 
 
+def session_watch_share(spark: SparkSession, folder: str) -> DataFrame:
+    return sessions.session_watch_share(click_events(spark, folder))
+
+
 def identity_components(spark: SparkSession, folder: str) -> DataFrame:
     return identity.identity_components(click_events(spark, folder))
 

@@ -52,15 +52,18 @@ def consecutive_pairs(rows: DataFrame, key: str, instant: str, value: str,
 
 
 def gap_sessions(rows: DataFrame, key: str, instant: str, gap_seconds: int, counted: str,
-                 bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int = BUCKET_SECONDS, first_of: str | None = None) -> DataFrame:
     """Split each key's events into sessions: a new one starts wherever the previous event lies more than
     ``gap_seconds`` before (exactly the gap continues the session).
 
     ``counted`` is a boolean column. Returns ``key, sessionStart, sessionEnd, events, watched`` where ``watched``
-    counts rows with ``counted`` true.
+    counts rows with ``counted`` true, plus ``first`` (the value of ``first_of`` on the session's earliest event;
+    among events at that instant a non-null value wins, then the smaller one) when ``first_of`` is given.
     """
     micros = gap_seconds * 1_000_000
-    b = rows.select(key, instant, F.col(counted).alias("_hit"), _bucket(instant, bucket_seconds).alias("bucket"))
+    carried = F.col(first_of) if first_of else F.lit(None).cast("string")
+    b = rows.select(key, instant, F.col(counted).alias("_hit"), _bucket(instant, bucket_seconds).alias("bucket"),
+                    carried.alias("_first"))
     in_bucket = Window.partitionBy(key, "bucket").orderBy(instant)
     step = F.unix_micros(F.col(instant)) - F.unix_micros(F.lag(instant).over(in_bucket))
     marked = b.withColumn("_new", F.when(step > micros, 1).otherwise(0))
@@ -69,6 +72,7 @@ def gap_sessions(rows: DataFrame, key: str, instant: str, gap_seconds: int, coun
     partials = numbered.groupBy(key, "bucket", "_part").agg(
         F.min(instant).alias("start"), F.max(instant).alias("end"),
         F.count(F.lit(1)).alias("events"), F.count_if("_hit").alias("watched"),
+        F.min(F.struct(instant, F.col("_first").isNull().alias("_missing"), "_first"))["_first"].alias("_first"),
     )
     by_start = Window.partitionBy(key).orderBy("start", "end")
     joined = F.unix_micros(F.col("start")) - F.unix_micros(F.lag("end").over(by_start))
@@ -77,7 +81,9 @@ def gap_sessions(rows: DataFrame, key: str, instant: str, gap_seconds: int, coun
         .withColumn("_session", F.sum("_new").over(by_start.rowsBetween(Window.unboundedPreceding,
                                                                          Window.currentRow)))
     )
-    return sessions.groupBy(key, "_session").agg(
+    result = sessions.groupBy(key, "_session").agg(
         F.min("start").alias("sessionStart"), F.max("end").alias("sessionEnd"),
         F.sum("events").alias("events"), F.sum("watched").alias("watched"),
+        F.min(F.struct("start", F.col("_first").isNull().alias("_missing"), "_first"))["_first"].alias("first"),
     ).drop("_session")
+    return result if first_of else result.drop("first")
