@@ -51,6 +51,7 @@ def content_title(title: Column | str = "context.page.title") -> Column:
 
 
 def is_watched(event: Column | str = "event") -> Column:
+    """True for a watched event: the event name is exactly 'Watched Video'."""
     return _col(event) == F.lit(WATCHED)
 
 
@@ -67,10 +68,12 @@ def trailing_days(day: Column | str, as_of: str, days: int = 7) -> Column:
 
 
 def platform() -> Column:
+    """The viewer's platform as stored (ANDROID, WEB, IOS, FIRESTICK; case kept, null when missing)."""
     return F.col("context.traits.platform")
 
 
 def subscription_status() -> Column:
+    """The viewer's subscription tier as stored (FREE, FREEMIUM, PREMIUM; null when missing)."""
     return F.col("context.traits.subscription_status")
 
 

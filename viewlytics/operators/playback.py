@@ -25,10 +25,12 @@ def resolution_views(events: DataFrame, tag: str = "playback_tag", resolution: s
 
 
 def served_resolution_views(events: DataFrame, resolution: str = "hd") -> DataFrame:
+    """One row: watched views served at ``resolution``."""
     return resolution_views(events, "playback_tag", resolution)
 
 
 def requested_resolution_views(events: DataFrame, resolution: str = "hd") -> DataFrame:
+    """One row: watched views that asked for ``resolution``."""
     return resolution_views(events, "requested_tag", resolution)
 
 

@@ -14,6 +14,7 @@ from viewlytics.streaming.segments import run_segment_streams
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run both segment-view queries until they stop or fail."""
     parser = argparse.ArgumentParser(description="Archive segment views and keep running counts per segment.")
     parser.add_argument("--servers", required=True, help="bus bootstrap servers, host:port[,host:port]")
     parser.add_argument("--topic", default=SEGMENT_TOPIC)
