@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 BLOCK = 2000
 
 
-def with_blocks(rows: DataFrame, block: int = BLOCK) -> DataFrame:
+def with_blocks(rows: DataFrame, light: DataFrame | None = None, block: int = BLOCK) -> DataFrame:
     """``rows`` (node long, buckets array<long>, others), one for each bucket and pair of blocks to compare.
 
+    ``light`` may give the same nodes and buckets more cheaply; it is read to count the rows of each bucket.
+
     Adds ``bucket``, ``low``, ``high`` (the key of a task) and ``block`` (the row's own block, one of the two).
     """
-    light = rows.select("node", F.explode("buckets").alias("bucket"))
+    light = (rows if light is None else light).select("node", F.explode("buckets").alias("bucket"))
     sizes = (light.groupBy("bucket").agg(F.count("*").alias("n")).where(F.col("n") > block)
              .select("bucket", F.ceil(F.col("n") / block).cast("int").alias("blocks")))
     # Only rows in large buckets get an entry here.

@@ -12,7 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlytics.llm import mixing, near_vectors, packing, secret_scan, token_files, top_k
+from viewlytics.llm import (
+    language, licenses, mixing, near_texts, near_vectors, packing, repeats, secret_scan, token_files,
+    top_k,
+)
 from viewlytics.session import scratch_path
 from viewlytics.sources.tables import read_table
 
@@ -51,3 +54,24 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best inner products for every hundredth vector."""
     return top_k.top_k(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones."""
+    return language.identify_languages(read_table(spark, folder, "documents"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of five-word sequences overlap by 0.8 or more."""
+    return near_texts.near_texts(read_table(spark, folder, "documents")).select(
+        "doc_id", "class_id", "n_links", F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence and rights notices in all documents."""
+    return licenses.find_notices(read_table(spark, folder, "documents"))
+
+
+def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of all documents without the 400-byte strings that occur more than once."""
+    return repeats.remove_repeats(read_table(spark, folder, "documents"))
