@@ -95,5 +95,5 @@ def read_token_files(manifest: DataFrame) -> DataFrame:
                         "doc_id": pa.array(own, pa.int64(), mask=own == NO_ID), "start": cuts[:-1] + shard["base"],
                         "n_tokens": np.diff(cuts), "ids_crc32": pa.array(sums, pa.int64())})
 
-    # A task for each few shards; their rows alone would fit one.
-    return manifest.repartition("shard").mapInArrow(read, _DOCUMENTS)
+    # A task for each shard; their rows alone would fit one.
+    return manifest.repartition(max(1, manifest.count()), "shard").mapInArrow(read, _DOCUMENTS)
