@@ -27,6 +27,9 @@ from viewlytics.llm.words import gram_hashes, mixed, text_bytes, word_hashes
 GRAM = 5
 # The most minimum hashes a text gets.
 HASHES = 128
+# Up to this many texts to compare, their keys and buckets (under 400 bytes each) are sent to every task, and the
+# texts stay where they are.
+BROADCAST_TEXTS = 100_000
 # Columns of a comparison worked on at a time.
 _COLUMNS = 4096
 
@@ -140,16 +143,18 @@ def near_texts(documents: DataFrame, threshold: float = 0.8, recall: float = 0.9
     # Buckets with the same texts in them are compared once.
     shared = (
         nodes.select("node", F.explode("buckets").alias("bucket")).groupBy("bucket")
-        .agg(F.count("*").alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("members"))
+        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members"))
         .where("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
     )
-    met = (nodes.select("node", "text_key", "first_id", "copies", F.explode("buckets").alias("bucket"))
-           .join(shared.select("bucket"), "bucket")
-           .groupBy("node", "text_key", "first_id", "copies").agg(F.collect_set("bucket").alias("buckets")))
+    met = (nodes.select("node", F.explode("buckets").alias("bucket")).join(shared.select("bucket"), "bucket")
+           .groupBy("node").agg(F.collect_set("bucket").alias("buckets")))
+    met = stored(met.join(nodes.drop("buckets"), "node"), "candidates")
+    asked = met.select("node", "copies", "buckets", F.col("text_key").alias("key"), F.col("first_id").alias("id"))
+    if met.count() <= BROADCAST_TEXTS:
+        asked = F.broadcast(asked)
     # Of equal texts only the first row is fetched; a row that is repeated whole is dropped after.
     fetched = (
-        texts.join(met.withColumnRenamed("first_id", "doc_id").alias("m"),
-                   (texts["text_key"] == F.col("m.text_key")) & texts["doc_id"].eqNullSafe(F.col("m.doc_id")))
+        texts.join(asked, (F.col("text_key") == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
         .select("node", "copies", "buckets", "text")
     )
 
