@@ -127,11 +127,12 @@ def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def near_texts(documents: DataFrame, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
-    """For each row of ``documents`` (doc_id, text): doc_id, text_key, n_links, class_id, copies.
+    """For each row of ``documents`` (doc_id, text): doc_id, text_key, n_links, class_id, class_key, copies.
 
     ``n_links`` counts the other rows whose n-gram sets have a Jaccard similarity of ``threshold`` or more with this
     one's. ``class_id`` is the smallest id that links lead to, the row's own included. ``text_key`` is the text's
-    MD5 digest, and ``copies`` the number of rows with this very text.
+    MD5 digest, ``class_key`` that of the text which has the smallest id, and ``copies`` the number of rows with this
+    very text. Both are null for texts without words.
     """
     bands, rows = plan_bands(threshold, recall)
     texts = _identified(documents)
@@ -188,15 +189,17 @@ def near_texts(documents: DataFrame, threshold: float = 0.8, recall: float = 0.9
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     placed = (nodes.drop("buckets").join(components(found.select("a", "b")), "node", "left")
               .join(links, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    firsts = placed.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    # A group goes by its smallest id; the digest tells texts apart that share an id, and those without one.
+    firsts = placed.groupBy("component").agg(
+        F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_key")).alias("first"))
     classes = placed.join(firsts, "component").select(
-        "text_key", "class_id", "copies", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        "text_key", F.col("first.first_id").alias("class_id"), F.col("first.text_key").alias("class_key"), "copies", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return (
         signed.select("doc_id", "text_key", (F.size("buckets") > 0).alias("worded"))
         .join(classes, "text_key", "left")
         .select("doc_id", "text_key", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                 F.when(F.col("worded"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"),
-                F.when(F.col("worded"), F.col("copies")).alias("copies"))
+                "class_key", "copies")
     )
 
 
@@ -206,11 +209,9 @@ def one_of_each(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     Rows whose text is null or has no words all stay.
     """
     found = near_texts(documents, threshold)
-    kept = found.where(F.col("copies").isNull() | F.col("class_id").eqNullSafe(F.col("doc_id")))
-    # A group has several such rows if they share the smallest id; the smallest digest decides between their texts.
-    kept = kept.groupBy("class_id", F.when(F.col("copies").isNull(), F.col("text_key")).alias("wordless")).agg(
-        F.min("text_key").alias("text_key"), F.first("doc_id").alias("doc_id"),
-        F.first(F.col("copies").isNull()).alias("all_stay"))
+    first = (F.col("text_key") == F.col("class_key")) & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    kept = found.where(F.col("copies").isNull() | first).select(
+        "doc_id", "text_key", F.col("copies").isNull().alias("all_stay")).distinct()
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row")).select(
         "row", F.col("row.doc_id").cast("long").alias("id"), F.md5(F.coalesce("row.text", F.lit(""))).alias("key"))
     same = Window.partitionBy("key", "id").orderBy("key")

@@ -63,7 +63,7 @@ def _signatures(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFr
     return vectors.mapInArrow(sign, f"node long, copies long, vector {kind}, buckets array<long>")
 
 
-def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.9999, seed: int = 0) -> DataFrame:
+def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.99999, seed: int = 0) -> DataFrame:
     """For each row of ``embeddings`` (vec_id, embedding): vec_id, n_links, component_id, kept.
 
     ``n_links`` counts the other vectors whose cosine with this one is ``threshold`` or more. ``component_id`` is
