@@ -13,10 +13,10 @@ AD_REQUESTED = "Ad Requested"
 VIEWED_PAGE = "Viewed Page"
 
 # A leading calendar date followed by nothing, a space or 'T'; whatever follows (time, zone) is ignored.
-_LEADING_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)"
+_LEADING_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|\z)"
 # An ISO-8601 date-time with seconds, an optional fraction and an optional 'Z' or +hh:mm offset.
-_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -88,5 +88,12 @@ def is_blank(text: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """True when the text is one JSON object. Single-quoted names and strings are accepted."""
-    return F.json_object_keys(_col(text)).isNotNull()
+    """True when the text is one JSON object and nothing else. Single-quoted names and strings are accepted.
+
+    Spark's JSON functions stop after the first object. Inside an array that a field follows, anything after the
+    object adds an element or breaks the text.
+    """
+    text = _col(text)
+    wrapped = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')), "v array<string>, end int")
+    alone = F.coalesce((F.size(wrapped["v"]) == 1) & (wrapped["end"] == 1), F.lit(False))
+    return F.json_object_keys(text).isNotNull() & alone

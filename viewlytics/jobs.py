@@ -259,14 +259,15 @@ def landing_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def input_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return validation.validate_batches(landing_lines(spark, folder))
+    return validation.validate_batches(landing_lines(spark, folder)).drop("files")
 
 
 def bad_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Failing lines, written to a quarantine folder per batch date and read back."""
     path = scratch_path(spark, "quarantine")
     validation.write_quarantine(validation.failing_lines(landing_lines(spark, folder)), path)
-    return spark.read.parquet(path).select("batchDate", "sourceFile", "reason", "line")
+    columns = "batchDate date, sourceFile string, reason string, line string"
+    return spark.read.schema(columns).parquet(path)
 
 
 def inferred_schema(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,7 @@ from viewlytics.session import checkpoint_dir
 # Node ids carry their kind as a prefix. User ids sort first, so a component's smallest node is its smallest user.
 _USER, _DEVICE, _COOKIE = "0", "1", "2"
 # Placeholder user ids (only zeros and hyphens) stand for many devices and would merge unrelated people.
-_PLACEHOLDER_ID = r"^[0-]+$"
+_PLACEHOLDER_ID = r"^[0-]+\z"
 
 
 def identity_edges(events: DataFrame) -> DataFrame:
@@ -40,11 +40,12 @@ def identity_edges(events: DataFrame) -> DataFrame:
 def connected_labels(edges: DataFrame) -> DataFrame:
     """For every node, the smallest node id of its connected component: node, label.
 
-    ``edges`` must hold both directions; every node with an edge gets a label. Each round offers every node its
+    ``edges`` must hold both directions; every node with an edge gets a label. The edges are stored before the first round. Each round offers every node its
     neighbours' labels, keeps the smallest (a node's own label included, so labels only fall), then lets each node
     adopt its label's own label. The round's labels, with the previous label alongside, are checkpointed; the
     test for change then reads that checkpoint without recomputing anything.
     """
+    edges = edges.checkpoint()
     labels = edges.select(F.col("src").alias("node"), F.col("src").alias("label")).distinct().checkpoint()
     while True:
         offered = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(

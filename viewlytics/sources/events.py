@@ -11,10 +11,11 @@ from viewlytics.schemas import EVENT_SCHEMA
 def read_events(spark: SparkSession, paths: str | list[str], schema: StructType | None = EVENT_SCHEMA) -> DataFrame:
     """Scan JSON-lines event files (a file, folder or glob; ``.gz`` is decompressed by extension).
 
-    With the fixed schema every file is read in one parallel scan and unknown fields are ignored. ``schema=None``
+    Folders are read at any depth, without hidden files and folders. Lines that are not JSON are left out. With the
+    fixed schema every file is read in one parallel scan and unknown fields are ignored. ``schema=None``
     infers the schema instead, which costs an extra pass over the data.
     """
-    reader = spark.read
+    reader = spark.read.option("recursiveFileLookup", "true").option("mode", "DROPMALFORMED")
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(paths)

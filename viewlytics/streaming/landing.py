@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlytics.schemas import RECORD_COLUMNS
-from viewlytics.sources.landing import parse_events, visible_lines
+from viewlytics.sources.landing import parse_events, path_part, visible_lines
 
 
 def landing_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Lines of files as they land under ``root``: landing_date (folder name), file_name, line."""
     reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    # Restored or moved files keep their old times; by default those a week behind the newest would be skipped.
+    reader = reader.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    parts = F.split(F.col("_metadata.file_path"), "/")
     return reader.load(root).select(
-        F.element_at(parts, -2).alias("landing_date"), F.element_at(parts, -1).alias("file_name"),
+        path_part(-2).alias("landing_date"), path_part(-1).alias("file_name"),
         F.col("value").alias("line"))
 
 

@@ -157,8 +157,9 @@ def run_segment_streams(records: DataFrame, archive_path: str, archive_checkpoin
         start_change_log(segment_counts(decoded), counts_path, counts_checkpoint, trigger, "segment_counts"),
     ]
     try:
-        for q in queries:
-            q.awaitTermination()
+        # Waiting on each in turn raises the failure of either, also while the other goes on.
+        while not all([q.awaitTermination(1) for q in queries]):
+            pass
     finally:
         for q in queries:
             if q.isActive:
