@@ -267,7 +267,7 @@ def bad_row_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "quarantine")
     validation.write_quarantine(validation.failing_lines(landing_lines(spark, folder)), path)
     columns = "batchDate date, sourceFile string, reason string, line string"
-    return spark.read.schema(columns).parquet(path)
+    return spark.read.schema(columns).parquet(path).select("batchDate", "sourceFile", "reason", "line")
 
 
 def inferred_schema(spark: SparkSession, folder: str) -> DataFrame:
