@@ -46,3 +46,7 @@ def test_top_content_prunes_event_table_partitions(spark, data_dir, scratch):
     assert "eventDate" in scan and "Watched Video" in scan
     rows = top_content(spark.table(name), "2025-05-14").collect()
     assert rows == top_content(click_events(spark, f"{data_dir}/sf0.001"), "2025-05-14").collect()
+
+
+def test_tier_wins_scan_the_events_once(spark, data_dir):
+    assert plan(jobs.tier_wins(spark, f"{data_dir}/sf0.001")).count("Batched: ") == 1

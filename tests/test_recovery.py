@@ -87,3 +87,12 @@ def test_text_after_an_object_or_a_date(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(is_json_object("t")).collect()
     assert [r[0] for r in rows] == [True, True] + [False] * 7
     assert spark.range(1).select(event_date(F.lit("2025-05-01\n"))).first()[0] is None
+
+
+def test_a_failed_validation_can_stop_the_run(spark, scratch):
+    landing_zone.build(f"{scratch}/landing")
+    arguments = (spark, f"{scratch}/landing", f"{scratch}/warehouse", f"{scratch}/reports")
+    with pytest.raises(daily.ValidationFailed, match="2025-05-01"):
+        daily.run_daily(*arguments, stop_on_failure=True)
+    assert not os.path.exists(f"{scratch}/reports")
+    assert daily.run_daily(*arguments).count() == 2

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 WATCHED = "Watched Video"
 STARTED = "Started Video"
@@ -87,13 +88,18 @@ def is_blank(text: Column | str) -> Column:
     return F.trim(_col(text), F.lit(" \t\r\n")) == F.lit("")
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text is one JSON object and nothing else. Single-quoted names and strings are accepted.
+def parse_object(text: Column | str, schema: T.StructType) -> Column:
+    """The struct held by text that is one JSON object and nothing else; other text gives null.
 
-    Spark's JSON functions stop after the first object. Inside an array that a field follows, anything after the
-    object adds an element or breaks the text.
+    Single-quoted names and strings are accepted. Spark's JSON functions stop after the first object. Inside an array
+    that a field follows, anything after the object adds an element or breaks the text.
     """
-    text = _col(text)
-    wrapped = F.from_json(F.concat(F.lit('{"v":['), text, F.lit('],"end":1}')), "v array<string>, end int")
-    alone = F.coalesce((F.size(wrapped["v"]) == 1) & (wrapped["end"] == 1), F.lit(False))
-    return F.json_object_keys(text).isNotNull() & alone
+    wrapper = T.StructType([T.StructField("v", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
+    # With an option set, Spark doesn't narrow the schema for each field that is used, so all of them share one parse.
+    wrapped = F.from_json(F.concat(F.lit('{"v":['), _col(text), F.lit('],"end":1}')), wrapper, {"mode": "PERMISSIVE"})
+    return F.when((F.size(wrapped["v"]) == 1) & (wrapped["end"] == 1), wrapped["v"][0])
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is one JSON object and nothing else, as in ``parse_object``."""
+    return parse_object(text, T.StructType([T.StructField("_", T.StringType())])).isNotNull()

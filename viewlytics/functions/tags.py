@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from viewlytics.functions.columns import is_json_object
+from viewlytics.functions.columns import parse_object
 from viewlytics.schemas import CAPABILITY_SCHEMA, SEGMENT_SCHEMA, TAG_SCHEMA
 
 
@@ -13,11 +13,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _one_object(text: Column) -> Column:
-    """The text if it is one JSON object, else null."""
-    return F.when(is_json_object(text), text)
-
-
 def has_resolution(tag: Column | str, resolution: str) -> Column:
     """Case-sensitive substring test for ``"resolution":"<value>"`` on the raw tag text.
 
@@ -35,12 +30,12 @@ def is_downgrade(requested: Column | str = "properties.requested_tag",
 
 def parse_tag(tag: Column | str) -> Column:
     """A rendition tag as a struct of its eight string fields; text that is not one JSON object gives nulls."""
-    return F.from_json(_one_object(_col(tag)), TAG_SCHEMA)
+    return parse_object(tag, TAG_SCHEMA)
 
 
 def parse_capabilities(text: Column | str) -> Column:
     """Client capabilities as a struct: the ``video_codec`` array and eleven string fields."""
-    return F.from_json(_one_object(_col(text)), CAPABILITY_SCHEMA)
+    return parse_object(text, CAPABILITY_SCHEMA)
 
 
 def decode_segment(value: Column | str = "value") -> Column:
@@ -49,12 +44,11 @@ def decode_segment(value: Column | str = "value") -> Column:
     The value is UTF-8 text of one JSON object. A field is null when absent, null, of another JSON type (a quoted
     ``"7"`` is not an int, a number is not a string) or out of the 32-bit range; the other fields are kept.
     """
-    text = _one_object(_col(value).cast("string"))
-    parsed = F.from_json(text, SEGMENT_SCHEMA)
+    parsed = parse_object(_col(value).cast("string"), SEGMENT_SCHEMA)
 
     def string_field(name: str) -> Column:
-        # Spark renders a non-string JSON token as its text; only a quoted value is a string here.
-        return F.when(text.rlike(rf'"{name}"\s*:\s*"'), parsed[name])
+        # Read as a string, any JSON value would give its text; a variant keeps the value's own type.
+        return F.when(F.schema_of_variant(parsed[name]) == "STRING", F.variant_get(parsed[name], "$", "string"))
 
     return F.struct(
         string_field("deviceId").alias("deviceId"),

@@ -6,20 +6,16 @@ what ads cost in attention.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlytics.functions.columns import WATCHED, content_title, event_instant, subscription_status, watched
 from viewlytics.operators.ordering import consecutive_pairs
 
 
-def title_tier_stats(events: DataFrame) -> DataFrame:
-    """Distinct viewers and total watched length per title and tier.
-
-    Columns realtitle, event, subscription_status, totalusers, totalVideoLength; title descending, nulls last.
-    Repeated rows add length but not users. The first aggregation is keyed on (title, tier, user), which both
-    removes the distinct aggregate and spreads the hot title over its viewers.
-    """
+def _tier_stats(events: DataFrame) -> DataFrame:
+    """``title_tier_stats`` in no order. The first aggregation is keyed on (title, tier, user), which both removes
+    the distinct aggregate and spreads the hot title over its viewers."""
     per_user = (
         watched(events)
         .groupBy(content_title().alias("realtitle"), subscription_status().alias("subscription_status"),
@@ -31,20 +27,29 @@ def title_tier_stats(events: DataFrame) -> DataFrame:
         .agg(F.count("userId").alias("totalusers"), F.sum("len").alias("totalVideoLength"))
         .select("realtitle", F.lit(WATCHED).alias("event"), "subscription_status", "totalusers",
                 "totalVideoLength")
-        .orderBy(F.desc_nulls_last("realtitle"))
     )
 
 
+def title_tier_stats(events: DataFrame) -> DataFrame:
+    """Distinct viewers and total watched length per title and tier.
+
+    Columns realtitle, event, subscription_status, totalusers, totalVideoLength; title descending, nulls last.
+    Repeated rows add length but not users.
+    """
+    return _tier_stats(events).orderBy(F.desc_nulls_last("realtitle"))
+
+
+def _average_time() -> Column:
+    return F.try_divide("totalVideoLength", "totalusers").cast("double")
+
+
 def average_viewing_time(events: DataFrame) -> DataFrame:
     """``title_tier_stats`` plus averageViewingTime: watched length per distinct viewer (not per view).
 
     Null when a group has no identified viewer or no length. Ordered by title, then average, both descending.
     """
-    stats = title_tier_stats(events)
-    return (
-        stats.withColumn("averageViewingTime", F.try_divide("totalVideoLength", "totalusers").cast("double"))
-        .orderBy(F.desc_nulls_last("realtitle"), F.desc_nulls_last("averageViewingTime"))
-    )
+    return _tier_stats(events).withColumn("averageViewingTime", _average_time()).orderBy(
+        F.desc_nulls_last("realtitle"), F.desc_nulls_last("averageViewingTime"))
 
 
 def tier_pairs(events: DataFrame) -> DataFrame:
@@ -67,10 +72,14 @@ def tier_pairs(events: DataFrame) -> DataFrame:
 
 def tier_wins(events: DataFrame, tier: str = "PREMIUM") -> DataFrame:
     """Pairs in which ``tier``'s viewers watch strictly longer on average than another tier's (exact,
-    case-sensitive tier names)."""
-    return tier_pairs(events).where(
-        (F.col("source") == tier) & F.col("target").isNotNull() & (F.col("target") != tier)
-        & (F.col("sourceAVT") > F.col("targetAVT"))
+    case-sensitive tier names). The tiers of a title are compared beside each other, after a single scan."""
+    by_tier = _tier_stats(events).where(F.col("realtitle").isNotNull()).select(
+        "realtitle", F.col("subscription_status").alias("target"), _average_time().alias("targetAVT"))
+    own = F.max(F.when(F.col("target") == tier, F.col("targetAVT"))).over(Window.partitionBy("realtitle"))
+    return (
+        by_tier.withColumn("sourceAVT", own)
+        .where((F.col("target") != tier) & (F.col("sourceAVT") > F.col("targetAVT")))
+        .select("realtitle", F.lit(tier).alias("source"), "target", "sourceAVT", "targetAVT")
     )
 
 

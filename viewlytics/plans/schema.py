@@ -33,7 +33,11 @@ def type_name(dt: T.DataType) -> str:
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Visible, non-blank, non-corrupt lines with batchDate, sourceFile and the line as a VARIANT ``v``."""
+    """Visible, non-blank, non-corrupt lines with batchDate, sourceFile and the line as a VARIANT ``v``.
+
+    Sets the session to keep a repeated key's last value, as the JSON reader does; else such a line would not parse.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return (
         visible_lines(lines).where(~F.col("corrupt"))
         .select("batchDate", "sourceFile", F.from_json("line", "variant").alias("v"))
@@ -46,7 +50,7 @@ def _json_types(dt: T.DataType) -> T.DataType:
         return T.StructType([T.StructField(f.name, _json_types(f.dataType)) for f in dt.fields])
     if isinstance(dt, T.ArrayType):
         return T.ArrayType(_json_types(dt.elementType))
-    if isinstance(dt, T.DecimalType) and dt.scale > 0:
+    if isinstance(dt, T.DecimalType):  # numbers with a fraction or exponent, 1.0 included
         return T.DoubleType()
     if isinstance(dt, (T.IntegerType, T.ShortType, T.ByteType)):
         return T.LongType()
@@ -55,9 +59,8 @@ def _json_types(dt: T.DataType) -> T.DataType:
     return dt
 
 
-def infer_schema(spark: SparkSession, lines: DataFrame) -> T.StructType:
-    """The merged schema of all parsed lines, as Spark's JSON reader would infer it."""
-    merged = parsed_lines(lines).agg(F.schema_of_variant_agg("v").alias("s")).first()["s"]
+def _struct_type(merged: str | None) -> T.StructType:
+    """The struct that a merged variant schema describes; empty when it is no object."""
     if merged is None or not merged.startswith("OBJECT<"):
         return T.StructType([])
     ddl = _OBJECT.sub("STRUCT<", _CONFLICT_OR_NULL.sub("STRING", merged))
@@ -65,6 +68,11 @@ def infer_schema(spark: SparkSession, lines: DataFrame) -> T.StructType:
     return _json_types(parsed)
 
 
+def infer_schema(spark: SparkSession, lines: DataFrame) -> T.StructType:
+    """The merged schema of all parsed lines, as Spark's JSON reader would infer it."""
+    return _struct_type(parsed_lines(lines).agg(F.schema_of_variant_agg("v").alias("s")).first()["s"])
+
+
 def schema_leaves(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """One row per leaf: path (dotted), type."""
     rows = [(path, type_name(dt)) for path, dt in leaf_paths(schema)]
@@ -76,30 +84,48 @@ def inferred_schema(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return schema_leaves(spark, infer_schema(spark, lines))
 
 
-def undeclared_paths(inferred: T.StructType, declared: T.StructType = EVENT_SCHEMA) -> list[str]:
-    """Inferred leaf paths that the declared schema lacks (case-sensitive).
+def _at(v: Column, path: str) -> Column:
+    """The value at a dotted key path of a parsed line (a JSON null included), or null when a key is absent."""
+    quoted = "".join("['" + part.replace("'", "\\'") + "']" for part in path.split(".")) if path else ""
+    return F.variant_get(v, "$" + quoted, "variant")
 
-    A declared leaf that holds another type, including an object, is not drift, so paths below a declared leaf are
-    left out.
-    """
-    known = {p for p, _ in leaf_paths(declared)}
 
-    def under_declared_leaf(path: str) -> bool:
-        parts = path.split(".")
-        return any(".".join(parts[:i]) in known for i in range(1, len(parts)))
+def has_key_path(v: Column, path: str) -> Column:
+    """True when the parsed line holds the dotted key path, whatever its value."""
+    return _at(v, path).isNotNull()
 
-    return [p for p, _ in leaf_paths(inferred) if p not in known and not under_declared_leaf(p)]
 
+def declared_structs(declared: T.StructType, path: str = "") -> dict[str, T.StructType]:
+    """Every struct of a schema by its dotted path; the record itself has the empty path."""
+    out = {path: declared}
+    for field in declared.fields:
+        if isinstance(field.dataType, T.StructType):
+            out |= declared_structs(field.dataType, f"{path}.{field.name}".lstrip("."))
+    return out
 
-def has_key_path(v: Column, path: str) -> Column:
-    """True when the parsed line holds the dotted key path, whatever its value (a JSON null included)."""
-    quoted = "".join("['" + part.replace("'", "\\'") + "']" for part in path.split("."))
-    return F.variant_get(v, "$" + quoted, "variant").isNotNull()
+
+def undeclared_paths(lines: DataFrame, declared: T.StructType = EVENT_SCHEMA) -> list[str]:
+    """Leaf paths that some parsed line holds and the declared schema lacks (case-sensitive).
+
+    Each declared struct is merged on its own over the lines where it is an object, all in one pass. A line that
+    holds another type there, or in a declared leaf, is no drift and hides none.
+    """
+    structs = declared_structs(declared)
+    merged = parsed_lines(lines).agg(*[
+        F.schema_of_variant_agg(F.when(F.schema_of_variant(_at(F.col("v"), path)).startswith("OBJECT<"),
+                                       _at(F.col("v"), path))).alias(str(i))
+        for i, path in enumerate(structs)]).first()
+    return [
+        leaf
+        for i, (path, struct) in enumerate(structs.items())
+        for field in _struct_type(merged[str(i)]).fields if field.name not in struct.names
+        for leaf, _ in leaf_paths(T.StructType([field]), f"{path}." if path else "")
+    ]
 
 
 def schema_drift(spark: SparkSession, lines: DataFrame, declared: T.StructType = EVENT_SCHEMA) -> DataFrame:
     """Undeclared leaf paths: path, files (distinct files holding it), lines, firstBatchDate."""
-    paths = undeclared_paths(infer_schema(spark, lines), declared)
+    paths = undeclared_paths(lines, declared)
     if not paths:
         return spark.createDataFrame([], "path string, files bigint, lines bigint, firstBatchDate date")
     found = F.filter(F.array(*[F.when(has_key_path(F.col("v"), p), F.lit(p)) for p in paths]),

@@ -210,8 +210,8 @@ CAPABILITY_SCHEMA = T.StructType(
 
 # A segment-view message on the bus, carried as JSON in the record value.
 SEGMENT_SCHEMA = T.StructType([
-    T.StructField("deviceId", T.StringType()),
-    T.StructField("userId", T.StringType()),
+    T.StructField("deviceId", T.VariantType()),
+    T.StructField("userId", T.VariantType()),
     T.StructField("videoId", T.IntegerType()),
     T.StructField("segmentId", T.IntegerType()),
 ])
