@@ -85,7 +85,7 @@ def test_ingest_loads_each_file_once_across_reruns_stops_and_late_files(spark, s
     landing_zone.write_file(root, "2025-05-01", "late.json", [landing_zone.event_line(user="u8")])
     # A run that stops after its data write and before its ledger write, then a full rerun.
     files = ingest.pending_files(spark, root, ledger)
-    ingest.write_events(parse_events(visible_lines(ingest.read_files(spark, [f["path"] for f in files]))), table)
+    ingest.write_events(parse_events(visible_lines(ingest.read_files(spark, files))), table)
     assert ingest.ingest_new(spark, root, table, ledger) == ["2025-05-01"]
     clean_table, clean_ledger = f"{scratch}/events2", f"{scratch}/ledger2"
     ingest.ingest_new(spark, root, clean_table, clean_ledger)
@@ -143,7 +143,7 @@ def test_daily_run_converges_after_a_stop_before_its_ledger_write(spark, scratch
     landing_zone.build(root)
     stopped = Warehouse(f"{scratch}/stopped")
     files = ingest.pending_files(spark, root, stopped.ledger)
-    ingest.write_events(parse_events(visible_lines(ingest.read_files(spark, [f["path"] for f in files]))),
+    ingest.write_events(parse_events(visible_lines(ingest.read_files(spark, files))),
                         stopped.events)
     update_first_seen(spark, stopped, ["2025-05-01", "2025-05-02"])
     resumed = [tuple(r) for r in run_daily(spark, root, stopped.root, f"{scratch}/r1").collect()]

@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import diff, duckdb_rows, spark_rows
 from viewlytics import jobs
-from viewlytics.operators import ads, audience, content, playback, profile, segments, sessions, tiers
+from viewlytics.operators import ads, audience, content, playback, profile, redelivery, segments, sessions, tiers
 from viewlytics.plans import profiles, reports, tables
 
 CASES = {
@@ -24,6 +24,8 @@ CASES = {
     "daily_platform_viewers": (jobs.daily_platform_viewers, audience.DAILY_PLATFORM_VIEWERS_SQL),
     "weekly_active_viewers": (jobs.weekly_active_viewers, audience.WEEKLY_ACTIVE_VIEWERS_SQL),
     "new_viewers_by_date": (jobs.new_viewers_by_date, audience.NEW_VIEWERS_BY_DATE_SQL),
+    "viewer_retention": (jobs.viewer_retention, audience.VIEWER_RETENTION_SQL),
+    "event_deduplication": (jobs.event_deduplication, redelivery.REDELIVERIES_SQL),
     "users_by_platform_count": (jobs.users_by_platform_count, audience.USERS_BY_PLATFORM_COUNT_SQL),
     "title_tier_stats": (jobs.title_tier_stats, tiers.TITLE_TIER_STATS_SQL),
     "average_viewing_time": (jobs.average_viewing_time, tiers.AVERAGE_VIEWING_TIME_SQL),

@@ -13,7 +13,8 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from viewlytics.functions.columns import event_date
 from viewlytics.operators import (
-    ads, approx, audience, content, identity, models, playback, profile, segments, sessions, tiers,
+    ads, approx, audience, content, identity, models, playback, profile, redelivery, segments, sessions,
+    tiers,
 )
 from viewlytics.plans import profiles, reports, schema, sql, tables, validation
 from viewlytics.schemas import EVENT_SCHEMA
@@ -125,6 +126,10 @@ def new_viewers_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return audience.new_viewers_by_date(click_events(spark, folder))
 
 
+def viewer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return audience.viewer_retention(click_events(spark, folder))
+
+
 def users_by_platform_count(spark: SparkSession, folder: str) -> DataFrame:
     return audience.users_by_platform_count(click_events(spark, folder))
 
@@ -288,7 +293,15 @@ def table_append(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "event_table")
     name = "click_events_" + path.rsplit("-", 1)[-1]
     tables.append_events(click_events(spark, folder), name, path)
-    return spark.table(name).groupBy("eventDate", "event").agg(F.count(F.lit(1)).alias("rows"))
+    return tables.restore_event(spark.table(name)).groupBy("eventDate", "event").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def event_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a clean event table that holds each event once and count, per landing date, what it keeps."""
+    events = click_events(spark, folder)
+    path = scratch_path(spark, "clean_events")
+    redelivery.distinct_events(events).write.parquet(path)
+    return redelivery.redeliveries(events, spark.read.schema(events.schema).parquet(path))
 
 
 def json_export(spark: SparkSession, folder: str) -> DataFrame:

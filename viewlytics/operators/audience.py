@@ -102,6 +102,26 @@ def new_viewers_by_date(events: DataFrame) -> DataFrame:
     return firsts.groupBy("eventDate").agg(F.count(F.lit(1)).alias("newViewers"))
 
 
+def viewer_retention(events: DataFrame) -> DataFrame:
+    """How many of each week's new viewers watch again in later weeks: cohortWeek, weeksLater, viewers, retention.
+
+    A viewer's cohort is the week, from Monday, of the first date they watched; ``retention`` is the share of the
+    cohort that watched ``weeksLater`` weeks on. Events dated 1970-01-01 come from an unset clock and are left out.
+    Viewers are reduced to one row per week first, so later steps are free of hot users.
+    """
+    week = F.date_trunc("week", date_column(events)).cast("date")
+    weeks = (
+        watched(events)
+        .where(F.col("userId").isNotNull() & (date_column(events) != F.lit("1970-01-01").cast("date")))
+        .select("userId", week.alias("week")).distinct()
+    )
+    cohorts = weeks.withColumn("cohortWeek", F.min("week").over(Window.partitionBy("userId")))
+    later = (F.datediff("week", "cohortWeek") / 7).cast("int")
+    counts = cohorts.groupBy("cohortWeek", later.alias("weeksLater")).agg(F.count("*").alias("viewers"))
+    everyone = F.max(F.when(F.col("weeksLater") == 0, F.col("viewers"))).over(Window.partitionBy("cohortWeek"))
+    return counts.withColumn("retention", F.col("viewers") / everyone)
+
+
 def users_by_platform_count(events: DataFrame) -> DataFrame:
     """How many watching users used one, two or more platforms (case-sensitive): platforms, users."""
     per_user = (
@@ -159,6 +179,17 @@ f AS (SELECT userId, min(eventDate) AS eventDate FROM w
 SELECT eventDate, count(*) AS newViewers FROM f GROUP BY eventDate
 """
 
+VIEWER_RETENTION_SQL = f"""
+WITH w AS ({_WATCHED}),
+d AS (SELECT userId, date_trunc('week', eventDate)::DATE AS week FROM w
+      WHERE userId IS NOT NULL AND eventDate <> DATE '1970-01-01'),
+c AS (SELECT userId, min(week) AS cohortWeek FROM d GROUP BY userId),
+n AS (SELECT cohortWeek, count(*) AS everyone FROM c GROUP BY cohortWeek)
+SELECT cohortWeek, CAST((week - cohortWeek) // 7 AS INTEGER) AS weeksLater, count(DISTINCT userId) AS viewers,
+       count(DISTINCT userId) / any_value(everyone) AS retention
+FROM d JOIN c USING (userId) JOIN n USING (cohortWeek) GROUP BY ALL
+"""
+
 USERS_BY_PLATFORM_COUNT_SQL = f"""
 WITH w AS ({_WATCHED}),
 u AS (SELECT userId, CAST(count(DISTINCT platform) AS INTEGER) AS platforms FROM w

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from viewlytics.plans.tables import with_event_name
 from viewlytics.schemas import RECORD_COLUMNS
 from viewlytics.sources.landing import parse_events, path_part, visible_lines
 
@@ -34,7 +35,8 @@ def start_landing_ingest(lines: DataFrame, table_path: str, checkpoint: str,
                          trigger: dict[str, Any] | None = None) -> StreamingQuery:
     """Parse each new file's lines and append its non-corrupt events to the table at ``table_path``, partitioned
     by batchDate, eventDate and event."""
-    events = parse_events(visible_lines(lines)).select(*RECORD_COLUMNS, "sourceFile", "batchDate", "eventDate")
+    events = with_event_name(parse_events(visible_lines(lines)).select(
+        *RECORD_COLUMNS, "sourceFile", "batchDate", "eventDate"))
     writer = (
         events.writeStream.format("parquet").outputMode("append")
         .partitionBy("batchDate", "eventDate", "event")

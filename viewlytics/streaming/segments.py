@@ -5,9 +5,10 @@ folder, from which a restart resumes after the last committed micro-batch. Sinks
 
 * file sinks (Parquet, JSON) commit each micro-batch's files through their own metadata log, so a replayed batch
   is never stored twice;
-* running totals go out in update mode as a change log: micro-batch N's changed keys are written to
-  ``<path>/batchId=N``, overwriting that folder if the batch is replayed, and ``latest_totals`` reads the newest
-  total per key.
+* running totals go out in update mode as a change log: micro-batch N's changed keys are written to a folder of
+  their own, overwriting it if the batch is replayed. Every ``SNAPSHOT_EVERY`` micro-batches the log starts again
+  from a snapshot of all totals, so ``latest_totals`` reads one snapshot and the changes since, however long the
+  stream has run. Older folders are never read again; a retention job may delete them.
 
 ``trigger`` is passed to ``DataStreamWriter.trigger``: ``{"availableNow": True}`` drains what is there and stops,
 ``{"processingTime": "30 seconds"}`` runs continuously.
@@ -17,9 +18,11 @@ from __future__ import annotations
 
 from typing import Any, Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
 from viewlytics.functions.columns import is_json_object
 from viewlytics.functions.tags import decode_segment
@@ -29,6 +32,9 @@ from viewlytics.operators.segments import decode_messages
 DECODED_DDL = "partition int, offset bigint, deviceId string, userId string, videoId int, segmentId int"
 RAW_DDL = ("key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
            "timestampType int")
+SEGMENT_KEYS = ["videoId", "segmentId"]
+# Micro-batches after which a change log starts again from a snapshot.
+SNAPSHOT_EVERY = 500
 
 
 def decode_stream(records: DataFrame) -> DataFrame:
@@ -89,6 +95,21 @@ def video_minute_counts(records: DataFrame, lateness: str = "3 hours", width: st
     )
 
 
+def resume_points(records: DataFrame) -> DataFrame:
+    """Where each viewer last was in every video: userId, videoId, segmentId, viewedAt.
+
+    The message with the latest bus timestamp counts, and the largest segment among those at that instant, so the
+    order of arrival makes no difference. Messages without a user, video or segment are left out.
+    """
+    seen = records.select("timestamp", decode_segment("value").alias("seg")).select(
+        "seg.userId", "seg.videoId", F.struct(F.col("timestamp").alias("viewedAt"), "seg.segmentId").alias("at"))
+    return (
+        seen.where("userId is not null and videoId is not null and at.segmentId is not null")
+        .groupBy("userId", "videoId").agg(F.max("at").alias("at"))
+        .select("userId", "videoId", "at.segmentId", "at.viewedAt")
+    )
+
+
 def _trigger(writer: Any, trigger: dict[str, Any] | None) -> Any:
     return writer.trigger(**trigger) if trigger else writer
 
@@ -114,17 +135,42 @@ def start_json_archive(decoded: DataFrame, path: str, checkpoint: str,
     return start_file_sink(decoded, path, checkpoint, "json", trigger, "segment_json_archive")
 
 
-def _changes_writer(path: str) -> Callable[[DataFrame, int], None]:
+def _log_start(spark: SparkSession, path: str) -> int:
+    """The micro-batch before which the newest finished snapshot was taken; 0 before the first."""
+    try:
+        return spark.read.schema("since bigint").parquet(f"{path}/snapshots").agg(F.max("since")).first()[0] or 0
+    except AnalysisException:
+        return 0
+
+
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key's row from its last micro-batch in a log with a ``batchId``."""
+    values = [c for c in log.columns if c not in (*keys, "batchId")]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batchId").alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def _changes_writer(path: str, keys: list[str], snapshot_every: int) -> Callable[[DataFrame, int], None]:
     def write(changed: DataFrame, batch_id: int) -> None:
-        changed.write.mode("overwrite").parquet(f"{path}/batchId={batch_id}")
+        spark = changed.sparkSession
+        since = _log_start(spark, path)
+        if batch_id >= since + snapshot_every:
+            # Stopped before the snapshot is recorded, the replayed micro-batch takes it again from the same log.
+            schema = StructType([*changed.schema.fields, StructField("batchId", LongType())])
+            log = spark.read.schema(schema).parquet(f"{path}/since={since}")
+            _newest(log, keys).write.mode("overwrite").parquet(f"{path}/since={batch_id}/batchId=-1")
+            spark.createDataFrame([(batch_id,)], "since bigint").write.mode("append").parquet(f"{path}/snapshots")
+            since = batch_id
+        changed.write.mode("overwrite").parquet(f"{path}/since={since}/batchId={batch_id}")
     return write
 
 
-def start_change_log(totals: DataFrame, path: str, checkpoint: str, trigger: dict[str, Any] | None = None,
-                     name: str | None = None) -> StreamingQuery:
-    """Emit, per micro-batch, the new totals of only the keys it changed (update mode) to a change log."""
+def start_change_log(totals: DataFrame, path: str, checkpoint: str, keys: list[str],
+                     trigger: dict[str, Any] | None = None, name: str | None = None,
+                     snapshot_every: int = SNAPSHOT_EVERY) -> StreamingQuery:
+    """Emit, per micro-batch, the new totals of only the ``keys`` it changed (update mode) to a change log."""
     writer = (
-        totals.writeStream.outputMode("update").foreachBatch(_changes_writer(path))
+        totals.writeStream.outputMode("update").foreachBatch(_changes_writer(path, keys, snapshot_every))
         .option("checkpointLocation", checkpoint)
     )
     if name:
@@ -134,10 +180,8 @@ def start_change_log(totals: DataFrame, path: str, checkpoint: str, trigger: dic
 
 def latest_totals(spark: SparkSession, path: str, keys: list[str], schema: str) -> DataFrame:
     """Each key's newest row in a change log (``schema`` names the logged columns, without batchId)."""
-    log = spark.read.schema(f"{schema}, batchId bigint").parquet(path)
-    values = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] not in keys]
-    newest = F.max_by(F.struct(*values), "batchId")
-    return log.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    log = spark.read.schema(f"{schema}, batchId bigint").parquet(f"{path}/since={_log_start(spark, path)}")
+    return _newest(log, keys)
 
 
 def start_console_sink(df: DataFrame, checkpoint: str, mode: str = "append",
@@ -154,7 +198,8 @@ def run_segment_streams(records: DataFrame, archive_path: str, archive_checkpoin
     decoded = decode_stream(records)
     queries = [
         start_json_archive(decoded, archive_path, archive_checkpoint, trigger),
-        start_change_log(segment_counts(decoded), counts_path, counts_checkpoint, trigger, "segment_counts"),
+        start_change_log(segment_counts(decoded), counts_path, counts_checkpoint, SEGMENT_KEYS, trigger,
+                         "segment_counts"),
     ]
     try:
         # Waiting on each in turn raises the failure of either, also while the other goes on.
