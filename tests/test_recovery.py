@@ -24,6 +24,32 @@ def test_append_keeps_what_earlier_sessions_stored(spark, scratch):
     assert {str(r.eventDate) for r in spark.table("kept_events").collect()} == {"2025-05-01", "2025-05-02"}
 
 
+def test_empty_event_names_stay_apart_from_missing_ones(spark, scratch):
+    names = ["Watched Video", "", None]
+    rows = spark.createDataFrame([("2025-05-01", n) for n in names], "timestamp string, event string")
+    tables.append_events(rows, "named_events", f"{scratch}/t")
+    stored = tables.restore_event(spark.table("named_events"))
+    assert {r.event for r in stored.collect()} == set(names)
+    # A filter on the event still leaves out the other events' folders.
+    plan = stored.where("event = 'Watched Video'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event" in plan and "= Watched Video)" in plan
+    write_file(f"{scratch}/landing", "2025-05-01", "a.json", [event_line(event=n) for n in names])
+    ingest.ingest_new(spark, f"{scratch}/landing", f"{scratch}/e", f"{scratch}/l")
+    assert {r.event for r in ingest.read_event_table(spark, f"{scratch}/e").collect()} == set(names)
+
+
+def test_one_failing_folder_does_not_stop_the_others(spark, scratch):
+    write_file(f"{scratch}/landing", "2025-05-01", "a.json", [event_line(), "{"])
+    write_file(f"{scratch}/landing", "2025-05-02", "a.json", [event_line()])
+    arguments = (spark, f"{scratch}/landing", f"{scratch}/warehouse", f"{scratch}/reports")
+    for _ in range(2):
+        with pytest.raises(daily.ValidationFailed, match="2025-05-01$"):
+            daily.run_daily(*arguments, stop_on_failure=True)
+        assert os.listdir(f"{scratch}/reports") == ["2025-05-02"]
+    outcomes = daily.run_outcomes(spark, f"{scratch}/warehouse").orderBy("landing_date").collect()
+    assert [tuple(r)[1:] for r in outcomes] == [(False, 0, None), (True, 1, 1)]
+
+
 def test_reports_follow_after_a_stop_before_publishing(spark, scratch, monkeypatch):
     landing_zone.build(f"{scratch}/landing")
     arguments = (spark, f"{scratch}/landing", f"{scratch}/warehouse", f"{scratch}/reports")
