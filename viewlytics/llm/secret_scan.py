@@ -29,8 +29,14 @@ _HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": r"AKIA[A-Z0-9
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
-# Bits a character that a window of each class must reach; 20 different characters have 4.32.
-HEX_BITS, MIXED_BITS = 3.0, 3.8
+# Bits a character that a window of each class must reach; 20 different characters have 4.32. Of random keys of 20
+# characters, 97% of the hexadecimal ones reach their limit and 99% of those of one case (base32, base36) and of mixed
+# case; longer keys do so more often. Strings of no such class, such as names with signs in them, need more.
+HEX_BITS, ONE_CASE_BITS, MIXED_BITS, OTHER_BITS = 3.0, 3.3, 3.6, 3.8
+_HEX = r"^([0-9a-f]+|[0-9A-F]+)$"
+# A run of letters of one case with digits, as long as the window.
+_ONE_CASE = "|".join(rf"(?=[{a}]*[0-9])(?=[0-9]*[{a}])[{a}0-9]{{{WINDOW},}}" for a in ("a-z", "A-Z"))
+_MIXED = r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
 # Candidates that match one of these are harmless: numbers, words joined by one kind of sign, paths, UUIDs, samples.
 ALLOWED = (
     r"^[0-9+/_-]+$", r"^[A-Za-z]+$", r"^[A-Za-z]+([_/-][A-Za-z]+)+$", r"^/?([a-z0-9_-]{1,16}/)+[a-z0-9_-]{0,16}$",
@@ -113,7 +119,8 @@ def entropy_spans(text: Column, known: Column, allowed: Sequence[str] = ALLOWED)
         for pattern in allowed:
             harmless = harmless | value.rlike(pattern)
         overlaps = F.exists(known, lambda k: (k["from"] < start + F.length(value)) & (k["to"] > start))
-        limit = F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), HEX_BITS).otherwise(MIXED_BITS)
+        limit = (F.when(value.rlike(_HEX), HEX_BITS).when(value.rlike(_ONE_CASE), ONE_CASE_BITS)
+                 .when(value.rlike(_MIXED), MIXED_BITS).otherwise(OTHER_BITS))
         return F.when(harmless | overlaps, False).otherwise(highest_entropy(value) >= limit)
 
     none = F.array().cast("array<struct<kind:string,from:bigint,to:bigint>>")
