@@ -4,7 +4,8 @@ Known forms are assignments (``password=...``), access keys (``AKIA...``) and lo
 secrets, every unbroken string of letters, digits and ``+/_-`` is a candidate. A window slides over it and the
 Shannon entropy of the characters in the window is kept up to date from their counts: one character leaves, one
 enters. Each character class has its own limit, since sixteen hexadecimal digits can't reach the entropy of mixed
-letters and digits. Candidates on the allow list, and those that overlap a known form, are not reported.
+letters and digits. Candidates on the allow list are not reported. Of a candidate that known forms cover in part, what
+they leave uncovered is reported, since it belongs to the same secret.
 
 A span is a struct (kind, from, to) with positions in code points, the end exclusive. Everything is a built-in
 DataFrame function. A null or empty text has no spans. Other columns and repeated rows stay as they are.
@@ -111,21 +112,38 @@ def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
                        lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
 
 
+def _uncovered(start: Column, end: Column, known: Column) -> Column:
+    """Spans of kind ``entropy`` for what ``known`` leaves of a candidate."""
+    inside = F.array_sort(F.transform(
+        F.filter(known, lambda k: (k["from"] < end) & (k["to"] > start)),
+        lambda k: F.struct(k["from"].alias("from"), k["to"].alias("to"))))
+    after_all = F.array(F.struct(end.cast("long").alias("from"), end.cast("long").alias("to")))
+
+    def add(state: Column, k: Column) -> Column:
+        gap = F.array_append(state["out"], _span("entropy", state["at"], k["from"]))
+        return F.struct(F.greatest(state["at"], k["to"]).alias("at"),
+                        F.when(k["from"] > state["at"], gap).otherwise(state["out"]).alias("out"))
+
+    first = F.struct(start.cast("long").alias("at"),
+                     F.array().cast("array<struct<kind:string,from:bigint,to:bigint>>").alias("out"))
+    return F.aggregate(F.concat(inside, after_all), first, add, lambda state: state["out"])
+
+
 def entropy_spans(text: Column, known: Column, allowed: Sequence[str] = ALLOWED) -> Column:
-    """Spans of kind ``entropy``: candidates with a window above their class's limit, in none of ``known``."""
+    """Spans of kind ``entropy``: candidates with a window above their class's limit, without what ``known`` covers."""
     def suspicious(m: Column) -> Column:
         value, start = m["match"], m["from"]
         harmless = F.lit(False)
         for pattern in allowed:
             harmless = harmless | value.rlike(pattern)
-        overlaps = F.exists(known, lambda k: (k["from"] < start + F.length(value)) & (k["to"] > start))
+        covered = F.exists(known, lambda k: (k["from"] <= start) & (k["to"] >= start + F.length(value)))
         limit = (F.when(value.rlike(_HEX), HEX_BITS).when(value.rlike(_ONE_CASE), ONE_CASE_BITS)
                  .when(value.rlike(_MIXED), MIXED_BITS).otherwise(OTHER_BITS))
-        return F.when(harmless | overlaps, False).otherwise(highest_entropy(value) >= limit)
+        return F.when(harmless | covered, False).otherwise(highest_entropy(value) >= limit)
 
     none = F.array().cast("array<struct<kind:string,from:bigint,to:bigint>>")
-    spans = F.transform(F.filter(_matches(text, CANDIDATE), suspicious),
-                        lambda m: _span("entropy", m["from"], m["from"] + F.length(m["match"])))
+    spans = F.flatten(F.transform(F.filter(_matches(text, CANDIDATE), suspicious),
+                                  lambda m: _uncovered(m["from"], m["from"] + F.length(m["match"]), known)))
     return F.when(text.rlike(r"[A-Za-z0-9+/_-]{20}"), spans).otherwise(none)
 
 
