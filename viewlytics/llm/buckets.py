@@ -38,13 +38,14 @@ def with_blocks(rows: DataFrame, light: DataFrame | None = None, block: int = BL
     )
 
 
-def wanted_pairs(buckets: list[list[int]], bucket: int, block: np.ndarray) -> np.ndarray:
+def wanted_pairs(buckets: list[list[int]], bucket: int, block: np.ndarray, across: bool) -> np.ndarray:
     """Which pairs of a task's rows are to be compared here, as a symmetric matrix.
 
-    Rows of two blocks are compared across them. Rows that also meet in a smaller bucket are compared there alone.
+    ``across`` says that the task is for two blocks (``low`` and ``high`` differ), whether or not ``block`` still has
+    rows of both: only pairs across them are compared. Rows that also meet in a smaller bucket are compared there alone.
     """
     n = len(block)
-    wanted = block[:, None] != block[None, :] if block.min() != block.max() else ~np.eye(n, dtype=bool)
+    wanted = block[:, None] != block[None, :] if across else ~np.eye(n, dtype=bool)
     sizes = [len(b) for b in buckets]
     flat = np.fromiter((x for b in buckets for x in b), dtype=np.int64, count=sum(sizes))
     owner = np.repeat(np.arange(n), sizes)

@@ -178,7 +178,7 @@ def near_texts(documents: DataFrame, threshold: float = 0.8, recall: float = 0.9
         both, sizes = _overlaps(sets), np.fromiter(map(len, sets), dtype=np.float64, count=len(sets))
         linked = both / (sizes[:, None] + sizes[None, :] - both) >= threshold
         linked &= wanted_pairs(group.column("buckets").to_pylist(), group.column("bucket")[0].as_py(),
-                               group.column("block").to_numpy())
+                               group.column("block").to_numpy(), group.column("low")[0] != group.column("high")[0])
         found = linked.any(axis=1)
         return pa.table({"a": nodes[found], "b": roots(linked, nodes)[found],
                          "links": (linked @ group.column("copies").to_numpy())[found]})

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewlytics.llm.buckets import roots, wanted_pairs, with_blocks
+from viewlytics.llm.buckets import BLOCK, roots, wanted_pairs, with_blocks
 from viewlytics.llm.graph import components
 from viewlytics.llm.storage import stored
 
@@ -63,11 +63,13 @@ def _signatures(vectors: DataFrame, bits: int, tables: int, seed: int) -> DataFr
     return vectors.mapInArrow(sign, f"node long, copies long, vector {kind}, buckets array<long>")
 
 
-def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.99999, seed: int = 0) -> DataFrame:
+def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.99999, seed: int = 0,
+                 block: int = BLOCK) -> DataFrame:
     """For each row of ``embeddings`` (vec_id, embedding): vec_id, n_links, component_id, kept.
 
     ``n_links`` counts the other vectors whose cosine with this one is ``threshold`` or more. ``component_id`` is
-    the smallest id that links lead to, the row's own included; ``kept`` marks the row that has it.
+    the smallest id that links lead to, the row's own included; ``kept`` marks the row that has it. A task compares
+    about two times ``block`` vectors at most.
     """
     number = F.col("embedding").isNotNull() & ~F.exists(
         F.coalesce("embedding", F.array()),
@@ -91,13 +93,15 @@ def near_vectors(embeddings: DataFrame, threshold: float = 0.9, recall: float =
         linked = linked[np.ix_(rows, rows)]
         if len(rows):
             buckets = group.column("buckets").take(pa.array(rows)).to_pylist()
-            linked &= wanted_pairs(buckets, group.column("bucket")[0].as_py(), group.column("block").to_numpy()[rows])
+            linked &= wanted_pairs(buckets, group.column("bucket")[0].as_py(), group.column("block").to_numpy()[rows],
+                                   group.column("low")[0] != group.column("high")[0])
         found = linked.any(axis=1) if len(rows) else np.zeros(0, dtype=bool)
         root = roots(linked, nodes[rows]) if len(rows) else nodes[rows]
         return pa.table({"a": nodes[rows][found], "b": root[found], "links": (linked @ copies[rows])[found]})
 
     found = stored(
-        with_blocks(signed).groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long, links long"),
+        with_blocks(signed, block=block).groupBy("bucket", "low", "high")
+        .applyInArrow(compare, "a long, b long, links long"),
         "vector-links")
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     groups = components(found.select("a", "b"))
