@@ -6,8 +6,8 @@ Each query visits the leaves from the best bound down and stops at the first bou
 Every query first searches one shard; the k-th score found there goes along to all other shards.
 
 Components are made whole numbers, floor(scale * x), so scores are exact. A shorter vector counts as filled up with
-zeros. Vectors that are null or that hold a null, NaN or infinite component take no part, nor do null ids. If an id
-occurs several times, its smallest vector stands for it. Other columns are ignored.
+zeros. Vectors that are null or that hold a null, NaN or infinite component take no part, nor do null ids. Rows that
+share an id are rows of their own, as queries and as results. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from viewlytics.llm.storage import stored
 
 SHARD, LEAF, QUERIES = 8192, 256, 2048
-_FOUND = "query_id long, vec_id long, score long"
+_FOUND = "query_key long, query_id long, vec_id long, score long"
 
 
 def build_leaves(values: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
@@ -39,9 +39,12 @@ def build_leaves(values: np.ndarray, leaf: int = LEAF) -> list[np.ndarray]:
     return leaves
 
 
-def search(values: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, bounds: np.ndarray,
-           k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best rows of each query, but its own: (query's row, id, score). Scores below ``bounds`` may be left out."""
+def search(values: np.ndarray, ids: np.ndarray, keys: np.ndarray, queries: np.ndarray, query_keys: np.ndarray,
+           bounds: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best rows of each query, but its own: (query's row, id, score). Scores below ``bounds`` may be left out.
+
+    Keys tell rows apart; ids may repeat.
+    """
     leaves = build_leaves(values)
     low = np.array([values[rows].min(axis=0) for rows in leaves])
     high = np.array([values[rows].max(axis=0) for rows in leaves])
@@ -60,7 +63,7 @@ def search(values: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
             asking, rows = np.flatnonzero(active & (leaf == one)), leaves[one]
             scores = queries[asking] @ values[rows].T
             keep = scores >= kth[asking][:, None]
-            keep &= ids[rows][None, :] != query_ids[asking][:, None]
+            keep &= keys[rows][None, :] != query_keys[asking][:, None]
             q, r = np.nonzero(keep)
             parts.append((asking[q], ids[rows[r]], scores[q, r]))
         who, which, score = (np.concatenate(x) for x in zip(*parts))
@@ -91,18 +94,19 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 102
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     vectors = stored(
         embeddings.where(usable & F.col("vec_id").isNotNull())
-        .select(F.col("vec_id").cast("long"), whole.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("query"))
-        .groupBy("vec_id").agg(F.min("vector").alias("vector"), F.max("query").alias("query")), "vectors")
+        .select(F.monotonically_increasing_id().alias("key"), F.col("vec_id").cast("long"), whole.alias("vector"),
+                F.coalesce(is_query, F.lit(False)).alias("query")), "vectors")
     n, n_queries = vectors.agg(F.count("*"), F.count_if("query")).first()
     shards, blocks = max(1, -(-n // SHARD)), max(1, -(-n_queries // QUERIES))
-    shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).alias("shard")
-    block = F.pmod(F.xxhash64(F.lit(1), "vec_id"), F.lit(blocks))
-    queries = vectors.where("query").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("question"), block.alias("block"))
+    shard = F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")
+    block = F.pmod(F.xxhash64(F.lit(1), "key"), F.lit(blocks))
+    queries = vectors.where("query").select(
+        F.col("key").alias("query_key"), F.col("vec_id").alias("query_id"), F.col("vector").alias("question"),
+        block.alias("block"))
 
     def compare(rows: pa.Table, asked: pa.Table) -> pa.Table:
         if not rows.num_rows or not asked.num_rows:
-            return pa.table({"query_id": pa.array([], pa.int64()), "vec_id": pa.array([], pa.int64()),
-                             "score": pa.array([], pa.int64())})
+            return pa.table({name: pa.array([], pa.int64()) for name in ("query_key", "query_id", "vec_id", "score")})
         both = rows.column("vector"), asked.column("question")
         width = max(pc.max(pc.list_value_length(column)).as_py() for column in both)
         values, questions = (_matrix(column, width) for column in both)
@@ -113,9 +117,10 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 102
         if largest < 2 ** 53:
             values, questions = values.astype(np.float64), questions.astype(np.float64)
             bounds = np.where(bounds == least, -np.inf, bounds)
-        query_ids = asked.column("query_id").to_numpy()
-        who, which, score = search(values, rows.column("vec_id").to_numpy(), questions, query_ids, bounds, k)
-        return pa.table({"query_id": query_ids[who], "vec_id": which, "score": score.astype(np.int64)})
+        query_keys, query_ids = (asked.column(name).to_numpy() for name in ("query_key", "query_id"))
+        who, which, score = search(values, rows.column("vec_id").to_numpy(), rows.column("key").to_numpy(), questions,
+                                   query_keys, bounds, k)
+        return pa.table({"query_key": query_keys[who], "query_id": query_ids[who], "vec_id": which, "score": score.astype(np.int64)})
 
     def found(rows: DataFrame, asked: DataFrame) -> DataFrame:
         return (rows.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
@@ -123,15 +128,15 @@ def top_k(embeddings: DataFrame, is_query: Column, k: int = 10, scale: int = 102
 
     # Block b starts with shard b mod shards.
     every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long")))
-    everywhere = vectors.select("vec_id", "vector", shard, every_block.alias("block"))
+    everywhere = vectors.select("key", "vec_id", "vector", shard, every_block.alias("block"))
     home = F.pmod(F.col("block"), F.lit(shards))
     start = stored(found(everywhere.where(home == F.col("shard")),
                          queries.select("*", home.alias("shard"), F.lit(None).cast("long").alias("bound"))), "first-shard")
-    bounds = start.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("bound"))
-    asked = (queries.join(bounds, "query_id", "left")
+    bounds = start.groupBy("query_key").agg(F.when(F.count("*") >= k, F.min("score")).alias("bound"))
+    asked = (queries.join(bounds, "query_key", "left")
              .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
              .where(home != F.col("shard")))
     rest = found(everywhere.where(home != F.col("shard")), asked)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query_key").orderBy(F.desc("score"), "vec_id")
     return (start.unionByName(rest).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
