@@ -19,12 +19,16 @@ from viewlytics.llm.secret_scan import redact_secrets
 from viewlytics.llm.storage import stored
 from viewlytics.sources.tables import read_table
 
-# Documents whose likeliest language stays below this mean probability are in no language the network knows.
+# The least mean probability of a document's likeliest language. Among n languages that is 1 / n or more, so with up to
+# three no text with letters stays below, and with four hardly any does.
 LEAST_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in no known language; ``lang`` stays as it was labelled."""
+    """Drop documents without letters; ``lang`` stays as it was labelled.
+
+    Texts in a language that the network has not learned stay: it gives them the likeliest of those it knows.
+    """
     network = fit(docs, ~is_held_out(F.col("doc_id")))
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).withColumn(
         "found", language_of(F.col("row.text"), network))
