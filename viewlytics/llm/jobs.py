@@ -1,4 +1,4 @@
-"""Ready-to-run jobs over a folder of tables: ``documents`` (doc_id, text, lang, source, ...), ``embeddings``.
+"""Ready-to-run jobs over a folder of tables: ``documents`` (doc_id, text, lang, source, ...), ``embeddings``, ``pages``.
 
 Each function takes a session and the folder and returns its result as a DataFrame. Files and intermediate tables go
 to new folders under the session's checkpoint folder. The tokenizer is ``byte_bpe_50k.json`` in the folder that the
@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewlytics.llm import (
-    language, licenses, mixing, near_texts, near_vectors, packing, repeats, secret_scan, token_files,
-    top_k,
+    language, licenses, mixing, near_texts, near_vectors, packing, phrases, repeats, secret_scan, token_files, top_k,
+    url_filter, vector_codes,
 )
 from viewlytics.session import scratch_path
 from viewlytics.sources.tables import read_table
@@ -75,3 +75,19 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of all documents without the 400-byte strings that occur more than once."""
     return repeats.remove_repeats(read_table(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.find_phrases(read_table(spark, folder, "documents"))
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to leave out of a corpus, by their addresses alone."""
+    model = url_filter.fit(url_filter.labelled_urls(spark))
+    return url_filter.judge(read_table(spark, folder, "pages"), model)
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors as codes of four bytes, and what that loses."""
+    return vector_codes.code_report(read_table(spark, folder, "embeddings"))
