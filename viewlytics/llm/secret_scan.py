@@ -8,12 +8,13 @@ letters and digits. Candidates on the allow list are not reported. Of a candidat
 they leave uncovered is reported, since it belongs to the same secret.
 
 A span is a struct (kind, from, to) with positions in code points, the end exclusive. Everything is a built-in
-DataFrame function. A null or empty text has no spans. Other columns and repeated rows stay as they are.
+DataFrame function. A null or empty text has no spans. Texts and strings in them may be of any length: the time grows in
+proportion. Other columns and repeated rows stay as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,26 +22,31 @@ from pyspark.sql import functions as F
 # (kind, pattern, the value's group in it, least length of the value)
 KNOWN = (
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
-    ("access", r"AKIA[A-Z0-9]+", 0, 20),
-    ("hex", r"[0-9a-f]+", 0, 24),
+    ("access", r"AKIA[A-Z0-9]{16,}", 0, 20),
+    ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 KINDS = ("assign", "access", "hex", "entropy")
 # Patterns that quickly tell whether a text can hold a span of each kind.
 _HINTS = {"assign": r"(?i:passw|secret|token|api_?key)", "access": r"AKIA[A-Z0-9]{16}", "hex": r"[0-9a-f]{24}"}
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
+# Matches are collected in blocks of this many.
+BLOCK = 1000
 _SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 # Bits a character that a window of each class must reach; 20 different characters have 4.32. Of random keys of 20
 # characters, 97% of the hexadecimal ones reach their limit and 99% of those of one case (base32, base36) and of mixed
 # case; longer keys do so more often. Strings of no such class, such as names with signs in them, need more.
 HEX_BITS, ONE_CASE_BITS, MIXED_BITS, OTHER_BITS = 3.0, 3.3, 3.6, 3.8
 _HEX = r"^([0-9a-f]+|[0-9A-F]+)$"
-# A run of letters of one case with digits, as long as the window.
-_ONE_CASE = "|".join(rf"(?=[{a}]*[0-9])(?=[0-9]*[{a}])[{a}0-9]{{{WINDOW},}}" for a in ("a-z", "A-Z"))
+# A run of letters of one case with digits, as long as the window. It is looked at from its start alone.
+_ONE_CASE = "|".join(
+    rf"(?<![{a}0-9])(?=[{a}]*+[0-9])(?=[0-9]*+[{a}])[{a}0-9]{{{WINDOW},}}" for a in ("a-z", "A-Z"))
 _MIXED = r"^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])"
 # Candidates that match one of these are harmless: numbers, words joined by one kind of sign, paths, UUIDs, samples.
+# Repeated groups are possessive, which keeps Java's stack short on long strings.
 ALLOWED = (
-    r"^[0-9+/_-]+$", r"^[A-Za-z]+$", r"^[A-Za-z]+([_/-][A-Za-z]+)+$", r"^/?([a-z0-9_-]{1,16}/)+[a-z0-9_-]{0,16}$",
+    r"^[0-9+/_-]+$", r"^[A-Za-z]+$", r"^[A-Za-z]+(?:[_/-][A-Za-z]++)++$",
+    r"^/?(?:[a-z0-9_-]{1,16}+/)++[a-z0-9_-]{0,16}$",
     r"^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$", r"(?i)example|sample|dummy|placeholder",
 )
 
@@ -49,13 +55,20 @@ def _span(kind: str, start: Column, end: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), start.cast("long").alias("from"), end.cast("long").alias("to"))
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often ``body`` uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern, left to right: array of (match, from).
 
-    The pieces between the matches give the positions: a match starts after the pieces and matches before it.
+    The pieces between the matches give the positions: a match starts after the pieces and matches before it. Appending
+    copies an array, so matches are collected in blocks, and these in turn.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
+    pairs = F.arrays_zip(found.alias("found"), F.split(text, pattern, -1).alias("between"))
+    kind = "array<struct<match:string,from:int>>"
 
     def add(state: Column, pair: Column) -> Column:
         start = state["end"] + F.length(pair["between"])
@@ -63,9 +76,19 @@ def _matches(text: Column, pattern: str) -> Column:
             (start + F.length(pair["found"])).alias("end"),
             F.array_append(state["out"], F.struct(pair["found"].alias("match"), start.alias("from"))).alias("out"))
 
-    pairs = F.arrays_zip(found.alias("found"), F.slice(between, 1, F.size(found)).alias("between"))
-    start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<match:string,from:int>>").alias("out"))
-    return F.aggregate(pairs, start, add, lambda state: state["out"])
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["end"].alias("end"), F.array().cast(kind).alias("out"))
+        return _let(F.aggregate(block, start, add), lambda done: F.struct(
+            done["end"].alias("end"), F.array_append(state["out"], done["out"]).alias("out")))
+
+    def in_blocks(pairs: Column) -> Column:
+        # The last piece has no match after it.
+        firsts = F.sequence(F.lit(1), F.size(pairs) - 1, F.lit(BLOCK))
+        blocks = F.transform(firsts, lambda i: F.slice(pairs, i, F.least(F.lit(BLOCK), F.size(pairs) - i)))
+        start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{kind}>").alias("out"))
+        return F.flatten(F.aggregate(blocks, start, add_block, lambda state: state["out"]))
+
+    return _let(pairs, lambda pairs: F.when(F.size(pairs) > 1, in_blocks(pairs)).otherwise(F.array().cast(kind)))
 
 
 def known_spans(text: Column) -> Column:
@@ -81,9 +104,11 @@ def known_spans(text: Column) -> Column:
     return F.concat(*kinds)
 
 
-def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
+def highest_entropy(candidate: Column, window: int = WINDOW, enough: Column | float = float("inf")) -> Column:
     """The largest entropy, in bits a character, of any ``window`` neighbouring characters of a string.
 
+    The windows after one that has ``enough`` are not looked at.
+
     With n(c) the count of c in the window, the entropy is log2(w) - sum(n log2 n) / w. A step changes two terms.
     """
     terms = F.array(*[F.lit(0.0)], *[F.expr(f"{n} * log2({n}D)") for n in range(1, window + 1)])
@@ -91,25 +116,38 @@ def highest_entropy(candidate: Column, window: int = WINDOW) -> Column:
     def term(count: Column) -> Column:
         return F.element_at(terms, count + 1)
 
-    def place(at: Column) -> Column:
-        return F.when(at > 0, F.instr(F.lit(_SYMBOLS), F.substring(candidate, at, F.lit(1)))).otherwise(0)
-
-    def step(state: Column, at: Column) -> Column:
-        enters, leaves = place(at), place(at - window)
-        more = F.element_at(state["counts"], enters)
-        less = F.when(leaves > 0, F.element_at(state["counts"], F.greatest(leaves, F.lit(1))))
-        same = enters == leaves
-        total = F.when(same, state["total"]).otherwise(
-            state["total"] + term(more + 1) - term(more) + F.coalesce(term(less - 1) - term(less), F.lit(0.0)))
-        counts = F.transform(state["counts"], lambda n, i: n + F.when(i + 1 == enters, 1).otherwise(0)
-                             - F.when(i + 1 == leaves, 1).otherwise(0))
-        least = F.when(at >= window, F.least(state["least"], total)).otherwise(state["least"])
-        return F.struct(counts.alias("counts"), total.alias("total"), least.alias("least"))
-
-    start = F.struct(F.array_repeat(F.lit(0), len(_SYMBOLS)).alias("counts"), F.lit(0.0).alias("total"),
+    # The counts are the letters of a string, A for none: changing one is a single step.
+    zero = ord("A")
+
+    def count(state: Column, symbol: Column) -> Column:
+        return F.ascii(F.substring(state["counts"], symbol, F.lit(1))) - zero
+
+    def entropy(state: Column) -> Column:
+        return F.log2(F.lit(float(window))) - state["least"] / window
+
+    def step(state: Column, pair: Column) -> Column:
+        enters, leaves = pair["enters"], pair["leaves"]
+        more, less = count(state, enters), count(state, leaves)
+        same, full = enters == leaves, leaves > 0
+        change = term(more + 1) - term(more) + F.when(full, term(less - 1) - term(less)).otherwise(0.0)
+        total = F.when(same, state["total"]).otherwise(state["total"] + change)
+        counts = F.overlay(state["counts"], F.char(more + zero + 1), enters)
+        counts = F.when(full, F.overlay(counts, F.char(less + zero - 1), leaves)).otherwise(counts)
+        counts = F.when(same, state["counts"]).otherwise(counts)
+        least = F.when(pair["full"], F.least(state["least"], total)).otherwise(state["least"])
+        return F.when(entropy(state) >= enough, state).otherwise(
+            F.struct(counts.alias("counts"), total.alias("total"), least.alias("least")))
+
+    def pairs(symbols: Column) -> Column:
+        return F.transform(symbols, lambda symbol, i: F.struct(
+            symbol.alias("enters"), F.when(i >= window, F.get(symbols, i - window)).otherwise(0).alias("leaves"),
+            (i + 1 >= window).alias("full")))
+
+    symbols = F.transform(F.regexp_extract_all(candidate, F.lit("(?s)."), F.lit(0)),
+                          lambda symbol: F.instr(F.lit(_SYMBOLS), symbol))
+    start = F.struct(F.lit(chr(zero) * len(_SYMBOLS)).alias("counts"), F.lit(0.0).alias("total"),
                      F.lit(float("inf")).alias("least"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(candidate)), start, step,
-                       lambda state: F.log2(F.lit(float(window))) - state["least"] / window)
+    return F.aggregate(_let(symbols, pairs), start, step, entropy)
 
 
 def _uncovered(start: Column, end: Column, known: Column) -> Column:
@@ -139,7 +177,8 @@ def entropy_spans(text: Column, known: Column, allowed: Sequence[str] = ALLOWED)
         covered = F.exists(known, lambda k: (k["from"] <= start) & (k["to"] >= start + F.length(value)))
         limit = (F.when(value.rlike(_HEX), HEX_BITS).when(value.rlike(_ONE_CASE), ONE_CASE_BITS)
                  .when(value.rlike(_MIXED), MIXED_BITS).otherwise(OTHER_BITS))
-        return F.when(harmless | covered, False).otherwise(highest_entropy(value) >= limit)
+        return F.when(harmless | covered, False).otherwise(
+            _let(limit, lambda limit: highest_entropy(value, enough=limit) >= limit))
 
     none = F.array().cast("array<struct<kind:string,from:bigint,to:bigint>>")
     spans = F.flatten(F.transform(F.filter(_matches(text, CANDIDATE), suspicious),
@@ -187,16 +226,31 @@ def secret_report(documents: DataFrame) -> DataFrame:
 
 def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``documents`` with every secret in ``text`` replaced by ``mark``, and ``n_chars`` brought up to date."""
-    text = F.col("row.text")
+    text, spans = F.col("row.text"), F.col("spans")
+
+    def without_secrets(first: Column) -> Column:
+        """The text from one span, the first of a block, to the next block's. Long texts are only copied once a block."""
+        begin = F.when(first == 1, 0).otherwise(F.get(spans, first - 1)["from"])
+        stop = F.coalesce(F.get(spans, first - 1 + BLOCK)["from"], F.length(text))
+        covered = F.array_max(F.transform(F.slice(spans, 1, first - 1), lambda s: s["to"]))
+
+        def cut_all(part: Column) -> Column:
+            def between(start: Column, length: Column) -> Column:
+                return F.substring(part, (start - begin + 1).cast("int"), length.cast("int"))
+
+            def cut(state: Column, span: Column) -> Column:
+                gap = between(state["end"], F.greatest(span["from"] - state["end"], F.lit(0)))
+                joined = F.when(span["from"] >= state["end"], F.concat(state["out"], gap, F.lit(mark)))
+                return F.struct(F.greatest(state["end"], span["to"]).alias("end"),
+                                joined.otherwise(state["out"]).alias("out"))
+
+            start = F.struct(F.greatest(begin, covered).cast("long").alias("end"), F.lit("").alias("out"))
+            return F.aggregate(F.slice(spans, first, BLOCK), start, cut, lambda s: F.concat(
+                s["out"], between(s["end"], F.greatest(stop - s["end"], F.lit(0)))))
 
-    def cut(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["end"] + 1, F.greatest(span["from"] - state["end"], F.lit(0)).cast("int"))
-        joined = F.when(span["from"] >= state["end"], F.concat(state["out"], gap, F.lit(mark))).otherwise(state["out"])
-        return F.struct(F.greatest(state["end"], span["to"]).cast("int").alias("end"), joined.alias("out"))
+        return _let(F.substring(text, (begin + 1).cast("int"), (stop - begin).cast("int")), cut_all)
 
-    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("out"))
-    clean = F.aggregate("spans", start, cut, lambda s: F.concat(
-        s["out"], F.substring(text, s["end"] + 1, F.length(text))))
+    clean = F.array_join(F.transform(F.sequence(F.lit(1), F.size(spans), F.lit(BLOCK)), without_secrets), "")
     found = find_secrets(documents).withColumn("clean", F.when(F.size("spans") > 0, clean).otherwise(text))
     return found.select(*[
         F.col("clean").alias(c) if c == "text"
