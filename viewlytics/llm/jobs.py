@@ -73,8 +73,12 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of all documents without the 400-byte strings that occur more than once."""
-    return repeats.remove_repeats(read_table(spark, folder, "documents"))
+    """What is left of all documents without the 400-byte strings that occur more than once, as ``text`` too.
+
+    Where a cut splits a character, ``text`` has a replacement mark.
+    """
+    left = repeats.remove_repeats(read_table(spark, folder, "documents"), with_kept=True)
+    return left.select("*", F.make_valid_utf8(F.col("kept").cast("string")).alias("text")).drop("kept")
 
 
 def collocations(spark: SparkSession, folder: str) -> DataFrame:
