@@ -60,10 +60,11 @@ def source_rates(documents: DataFrame, weights: Mapping[str, float] | None = Non
 
 
 def mix(documents: DataFrame, weights: Mapping[str, float] | None = None, power: float = 0.5,
-        seed: int = 0) -> DataFrame:
+        seed: int = 0, number: str = "copy") -> DataFrame:
     """``documents`` (doc_id, text, source, others), repeated to the target weights and dealt out at random.
 
-    Adds ``copy`` (from 1). Other columns stay, whatever their names, except one named ``copy``, which is replaced.
+    Adds the copy's number, from 1, as ``number``. Other columns stay, whatever their names, except one named like that,
+    which is replaced.
     """
     spark = documents.sparkSession
     folder = scratch_path(spark, "source-rates")
@@ -72,7 +73,7 @@ def mix(documents: DataFrame, weights: Mapping[str, float] | None = None, power:
     if rates.count() <= BROADCAST_SOURCES:
         rates = F.broadcast(rates)
     # The row travels as one struct, so its column names clash with nothing.
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c.lower() != "copy"]).alias("row"))
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns if c.lower() != number.lower()]).alias("row"))
     rows = rows.withColumn("key", F.xxhash64(F.lit(seed), "row.doc_id", "row.text"))
     drawn = F.aggregate(
         F.sequence(F.lit(1), F.col("rate.draws")), F.lit(0),
@@ -83,5 +84,5 @@ def mix(documents: DataFrame, weights: Mapping[str, float] | None = None, power:
         .select("row", "key", F.explode(F.sequence(F.lit(1), F.col("times"))).alias("copy"))
         .withColumn("place", F.xxhash64(F.lit(seed), "key", "copy"))
         .repartition("place").sortWithinPartitions("place")
-        .select("row.*", "copy")
+        .select("row.*", F.col("copy").alias(number))
     )
