@@ -19,21 +19,19 @@ from viewlytics.llm.secret_scan import redact_secrets
 from viewlytics.llm.storage import stored
 from viewlytics.sources.tables import read_table
 
-# The least mean probability of a document's likeliest language. Among n languages that is 1 / n or more, so with up to
-# three no text with letters stays below, and with four hardly any does.
-LEAST_SCORE = 0.3
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters; ``lang`` stays as it was labelled.
+    """Drop documents without letters, which are in no language, and fill in the language where ``lang`` is null.
 
-    Texts in a language that the network has not learned stay: it gives them the likeliest of those it knows.
+    Texts in a language that the network has not learned stay: it can't tell them from the likeliest of those it knows.
     """
     network = fit(docs, ~is_held_out(F.col("doc_id")))
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).withColumn(
         "found", language_of(F.col("row.text"), network))
-    known = F.col("found.score") >= LEAST_SCORE if network.languages else F.col("row.text").rlike(r"\p{L}")
-    return found.where(known & ((F.col("found.lang") != UNKNOWN) | F.lit(not network.languages))).select("row.*")
+    language = F.coalesce("row.lang", F.nullif("found.lang", F.lit(UNKNOWN)))
+    # Without any labelled text there is no network, and letters alone decide.
+    kept = found.where(F.col("found.lang") != UNKNOWN if network.languages else F.col("row.text").rlike(r"\p{L}"))
+    return kept.select(*[language.alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +46,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents to the sources' target weights and deal them out at random."""
-    return mix(docs).select(*[F.col(f"`{c}`") for c in docs.columns])
+    number = max(docs.columns, key=len) + "_copy"  # longer than any name there is
+    return mix(docs, number=number).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
