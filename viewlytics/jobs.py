@@ -13,10 +13,10 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from viewlytics.functions.columns import event_date
 from viewlytics.operators import (
-    ads, approx, audience, content, identity, models, playback, profile, redelivery, segments, sessions,
+    ads, approx, audience, content, identity, models, playback, profile, recommend, redelivery, segments, sessions,
     tiers,
 )
-from viewlytics.plans import profiles, reports, schema, sql, tables, validation
+from viewlytics.plans import event_store, profiles, reports, schema, sql, tables, validation
 from viewlytics.schemas import EVENT_SCHEMA
 from viewlytics.session import scratch_path
 from viewlytics.sources.landing import visible_lines
@@ -246,6 +246,10 @@ def tier_upgrade_propensity(spark: SparkSession, folder: str) -> DataFrame:
     return models.tier_upgrade_propensity(click_events(spark, folder))
 
 
+def title_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return recommend.title_recommendations(click_events(spark, folder))
+
+
 def segment_dropoff(spark: SparkSession, folder: str) -> DataFrame:
     return segments.segment_dropoff(segment_messages(spark, folder))
 
@@ -318,9 +322,12 @@ def csv_report(spark: SparkSession, folder: str) -> DataFrame:
     """Publish both daily reports for the report date and read the top-content file back as text."""
     root = scratch_path(spark, "reports")
     events = click_events(spark, folder)
-    reports.write_report(audience.preferred_platform(events), root, reports.PREFERRED_PLATFORM, REPORT_DATE)
-    written = reports.write_report(content.top_content(events, REPORT_DATE), root, reports.TOP_CONTENT, REPORT_DATE)
-    return reports.read_report(spark, written)
+    written = {
+        name: reports.write_report(report, root, name, REPORT_DATE, reports.report_order(name))
+        for name, report in ((reports.PREFERRED_PLATFORM, audience.preferred_platform(events)),
+                             (reports.TOP_CONTENT, content.top_content(events, REPORT_DATE)))
+    }
+    return reports.read_report(spark, written[reports.TOP_CONTENT])
 
 
 def user_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,3 +335,28 @@ def user_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "profiles")
     profiles.upsert_profiles(spark, click_events(spark, folder), root)
     return profiles.read_profiles(spark, root)
+
+
+def event_table_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Append each landing date in a session of its own, merge the small files in another, and count rows and files."""
+    store = scratch_path(spark, "store")
+    days = sorted(row[0] for row in click_events(spark, folder).select("landing_date").distinct().collect())
+    for day in days:
+        events = click_events(spark.newSession(), folder)
+        event_store.append(events.where(F.col("landing_date") == F.lit(day)), store, "events")
+    event_store.compact(spark.newSession(), store, "events")
+    return event_store.stored_files(spark, store, "events")
+
+
+def viewer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all click events, erase the viewers whose id ends in 7, and count what is gone per landing date."""
+    store = scratch_path(spark, "store")
+    events = click_events(spark, folder)
+    event_store.append(events, store, "events")
+    event_store.erase(events.where(F.col("userId").endswith("7")).select("userId"), store, "events")
+    event_store.open_store(spark, store)
+    remaining = spark.table("events").groupBy("landing_date").agg(F.count("*").alias("remaining"))
+    rows = events.groupBy("landing_date").agg(F.count("*").alias("rows"))
+    left = F.coalesce("remaining", F.lit(0))
+    return rows.join(remaining, "landing_date", "left").select(
+        "landing_date", (F.col("rows") - left).alias("removed"), left.alias("remaining"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,12 +10,33 @@ from viewlytics.operators.content import date_column
 from viewlytics.schemas import EVENT_SCHEMA, RECORD_COLUMNS, leaf_paths
 
 
+def record_digest(schema: StructType) -> Column:
+    """128 bits that stand for a whole record, so that comparing records moves 16 bytes instead of all fields.
+
+    Spark's hash skips nulls: alone, it can't tell which of two fields is null, nor a null struct from one of nulls. The
+    places of the nulls, at every depth, are therefore hashed along. As in grouping, NaN equals NaN and 0.0 equals -0.0.
+    """
+    def nodes(fields: StructType, parent: str = "") -> list[str]:
+        out = []
+        for field in fields:
+            name = f"{parent}`{field.name}`"
+            out += [name, *(nodes(field.dataType, f"{name}.") if isinstance(field.dataType, StructType) else [])]
+        return out
+
+    nulls = [f"shiftleft(CAST({name} IS NULL AS BIGINT), {i % 63})" for i, name in enumerate(nodes(schema))]
+    places = [" | ".join(nulls[i:i + 63]) for i in range(0, len(nulls), 63)]
+    values = ", ".join([f"`{field.name}`" for field in schema] + places)
+    return F.expr(f"struct(xxhash64({values}) AS a, xxhash64('again', {values}) AS b)")
+
+
 def distinct_records(events: DataFrame) -> DataFrame:
     """One row: distinct raw records over the seven record columns (where a record landed is ignored).
 
-    Rows with a null top-level column are skipped, as ``count(DISTINCT ...)`` does; nested nulls compare equal.
+    Rows with a null top-level column are skipped, as ``count(DISTINCT ...)`` does; nested nulls compare equal, while a
+    null struct differs from a struct of nulls. Only digests are shuffled, after merging equal ones in each task.
     """
-    return events.agg(F.count_distinct(*[F.col(c) for c in RECORD_COLUMNS]).alias("records"))
+    digest = record_digest(StructType([events.schema[c] for c in RECORD_COLUMNS]))
+    return events.dropna(subset=list(RECORD_COLUMNS)).agg(F.count_distinct(digest).alias("records"))
 
 
 def event_distribution(events: DataFrame) -> DataFrame:
