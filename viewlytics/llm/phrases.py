@@ -5,8 +5,8 @@ occurrences; it leads from the node of its first words to that of its last ones.
 A shorter phrase occurs as often as the edges that leave its node say, plus the times that it ends where nothing
 longer can follow: at the end of a piece. The empty phrase is the root, whose flow is the number of all words.
 
-A phrase is as rare as its rarest part, so edges also end before a word, or a pair of words, that is too rare for a
-result. Sieves of a fixed size say which are; what passes by chance costs work, never a count.
+A phrase is as rare as its rarest part, so edges also end where a word, or two or three words in a row, are too rare for
+a result. Sieves of a fixed size say which are; what passes by chance costs work, never a count.
 
 Where all of a node's flow runs through one longer phrase, the path has no branch, and only the longer phrase stays.
 
@@ -30,9 +30,14 @@ from viewlytics.llm.storage import stored
 from viewlytics.llm.words import gram_hashes, mixed, rolling, text_bytes
 
 LONGEST = 5
+# Phrases of up to this many words are sieved.
+SIEVES = 3
 # A sieve has this many bits, 4 MB; Spark's bitmap functions build it in parts of 32,768.
 SIEVE_BITS = 1 << 25
 _PART_BITS = 1 << 15
+# Keys to be counted are shuffled in this many groups, and a task sends them when it has this many.
+GROUPS = 1 << 12
+TOGETHER = 1 << 22
 STRETCH = 1 << 21
 _SPACE, _PIECE_END = 1, 2
 _KIND = np.zeros(256, dtype=np.uint8)
@@ -82,19 +87,36 @@ def _stretches(texts: pa.Array) -> Iterator[Stretch]:
         at = to
 
 
+def _place(group: Column | np.ndarray, key: Column | np.ndarray) -> Column | np.ndarray:
+    """The bit for a key: its group and its lowest bits."""
+    low = SIEVE_BITS // GROUPS
+    return group * low + (key % low + low) % low
+
+
+def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """44 bits of each key: the group and 32 bits, as signed integers."""
+    return (keys >> np.uint64(52)).astype(np.int64), (keys >> np.uint64(20)).astype(np.uint32).view(np.int32)
+
+
 def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = (keys & np.uint64(SIEVE_BITS - 1)).astype(np.int64)
+    group, key = _split(keys)
+    place = _place(group, key.astype(np.int64))
     return (sieve[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _linked(words: np.ndarray, follows: np.ndarray, sieves: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Which words may be part of a result, and which may be so together with the next word."""
-    alone = _passes(sieves[0], gram_hashes(words, 1)) if sieves else np.ones(len(words), dtype=bool)
-    pairs = follows & alone
-    pairs[:-1] &= alone[1:]
-    if len(sieves) > 1:
-        pairs[:-1] &= _passes(sieves[1], gram_hashes(words, 2))
-    return alone, pairs
+def _frequent(words: np.ndarray, follows: np.ndarray, sieves: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each size that has a sieve, whether the phrase of that size that starts with each word may be frequent.
+
+    The last array says which phrases one word longer may be, by their parts.
+    """
+    sizes, may = [], np.ones(len(words), dtype=bool)
+    for size, sieve in enumerate(sieves, 1):
+        keys = gram_hashes(words, size)
+        may[:len(keys)] &= _passes(sieve, keys)
+        sizes.append(may)
+        may = may & follows
+        may[:-1] &= sizes[-1][1:]
+    return sizes, may
 
 
 def _word_keys(stretch: Stretch, sums: np.ndarray, inverse: np.ndarray, languages: np.ndarray) -> np.ndarray:
@@ -102,22 +124,41 @@ def _word_keys(stretch: Stretch, sums: np.ndarray, inverse: np.ndarray, language
     return mixed((sums[stretch.ends] - sums[stretch.starts]) * inverse[stretch.starts]) ^ languages[stretch.row]
 
 
+def _grouped(keys: list[np.ndarray], counts: list[np.ndarray]) -> pa.RecordBatch:
+    """Keys with their counts, one row for each group: group, keys, counts."""
+    keys, counts = np.concatenate(keys), np.concatenate(counts)
+    order = np.argsort(keys)
+    group, key = _split(keys[order])
+    groups, starts = np.unique(group, return_index=True)
+    offsets = pa.array(np.append(starts, len(group)), pa.int32())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(groups.astype(np.int32)), pa.ListArray.from_arrays(offsets, pa.array(key)),
+         pa.ListArray.from_arrays(offsets, pa.array(counts[order].astype(np.int32)))], ["group", "keys", "counts"])
+
+
 def _sieve(texts: DataFrame, least: int, sieves: list[np.ndarray]) -> np.ndarray:
-    """Bits of all words (given no sieve) or pairs of words (given that of the words) that occur ``least`` times."""
+    """Bits of the phrases that occur ``least`` times, of one word more than the last of ``sieves`` is for."""
     def count(batches):
+        keys, counts = [], []
         for batch in batches:
             languages = batch.column("language").to_numpy().view(np.uint64)
             for stretch in _stretches(batch.column("text")):
                 words = _word_keys(stretch, *rolling(stretch.flat), languages)
-                alone, pairs = _linked(words, stretch.follows, sieves)
-                keys = gram_hashes(words, 2)[pairs[:-1]] if sieves else gram_hashes(words, 1)
-                keys, counts = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
-
-    place = F.pmod("key", F.lit(SIEVE_BITS)) + 1
+                found = gram_hashes(words, len(sieves) + 1)
+                found = np.unique(found[_frequent(words, stretch.follows, sieves)[1][:len(found)]], return_counts=True)
+                keys.append(found[0])
+                counts.append(found[1])
+                if sum(map(len, keys)) > TOGETHER:
+                    yield _grouped(keys, counts)
+                    keys, counts = [], []
+        if keys:
+            yield _grouped(keys, counts)
+
+    place = _place(F.col("group"), F.col("key").cast("long")) + 1
     parts = (
-        texts.select("language", "text").mapInArrow(count, "key long, n long")
-        .groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        texts.select("language", "text").mapInArrow(count, "group int, keys array<int>, counts array<int>")
+        .repartition("group").select("group", F.explode(F.arrays_zip("keys", "counts")).alias("found"))
+        .groupBy("group", F.col("found.keys").alias("key")).agg(F.sum("found.counts").alias("n")).where(F.col("n") >= least)
         .groupBy(F.bitmap_bucket_number(place).alias("part"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     )
@@ -146,11 +187,12 @@ def _edges(texts: DataFrame, sieves: list[np.ndarray], longest: int) -> DataFram
                 if not n:
                     continue
                 sums, inverse = rolling(stretch.flat)
-                alone, pairs = _linked(_word_keys(stretch, sums, inverse, languages), stretch.follows, sieves)
-                stops = np.flatnonzero(~pairs)
+                may = _frequent(_word_keys(stretch, sums, inverse, languages), stretch.follows, sieves)[0]
+                # Where the largest sieve lets phrases pass at one word after another, a longer phrase may run through.
+                stops = np.append(np.flatnonzero(~may[-1]), n)
                 places = np.arange(n)
-                sizes = np.minimum(stops[np.searchsorted(stops, places)] - places + 1, longest)
-                sizes[~alone] = 0
+                sizes = np.minimum(sum(m.astype(np.int64) for m in may[:-1])
+                                   + stops[np.searchsorted(stops, places)] - places, longest)
                 ends = np.where(sizes > 0, stretch.ends[places + np.maximum(sizes, 1) - 1], stretch.starts)
                 keys = mixed((sums[ends] - sums[stretch.starts]) * inverse[stretch.starts]) ^ languages[stretch.row]
                 _, at, counts = np.unique(keys, return_index=True, return_counts=True)
@@ -217,7 +259,7 @@ def find_phrases(documents: DataFrame, least: int = 100, top: int = 2000, longes
     texts = documents.select(language.alias("lang"), F.xxhash64(language).alias("language"),
                              F.concat(F.coalesce("text", F.lit("")), F.lit("\n")).alias("text"))
     sieves: list[np.ndarray] = []
-    for _ in ("words", "pairs"):
+    for _ in range(min(SIEVES, longest)):
         sieves.append(_sieve(texts, least, sieves))
     counts = stored(_flow(_edges(texts, sieves, longest)).where((F.col("n") >= least) | (F.col("words") == 0)), "phrases")
     return ranked(counts, top, percent)
