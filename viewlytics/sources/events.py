@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from viewlytics.schemas import EVENT_SCHEMA
+from viewlytics.functions.columns import is_blank, is_json_object
+from viewlytics.schemas import RECORD_COLUMNS
+from viewlytics.sources.landing import parse_record
 
 
-def read_events(spark: SparkSession, paths: str | list[str], schema: StructType | None = EVENT_SCHEMA) -> DataFrame:
-    """Scan JSON-lines event files (a file, folder or glob; ``.gz`` is decompressed by extension).
+def read_events(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """The events of JSON-lines files (a file, folder or glob; ``.gz`` is decompressed by extension).
 
-    Folders are read at any depth, without hidden files and folders. Lines that are not JSON are left out. With the
-    fixed schema every file is read in one parallel scan and unknown fields are ignored. ``schema=None``
-    infers the schema instead, which costs an extra pass over the data.
+    Folders are read at any depth, without hidden files and folders. Lines are read as the daily load reads them: each
+    that is one JSON object and nothing else gives one event, whichever columns are used. Unknown fields are ignored, and
+    a value that doesn't fit its field is null.
     """
-    reader = spark.read.option("recursiveFileLookup", "true").option("mode", "DROPMALFORMED")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(paths)
+    lines = spark.read.option("recursiveFileLookup", "true").text(paths)
+    record = parse_record("value")
+    return lines.where(~is_blank("value") & is_json_object("value")).select(*[record[c].alias(c) for c in RECORD_COLUMNS])
