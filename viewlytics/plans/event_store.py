@@ -8,7 +8,8 @@ A store is a folder of named tables. Each write goes to files of its own, partit
     <store>/names/             the tables' names
 
 A write takes effect when its one log file appears, so a job stopped at any point leaves the table as it was, and can
-simply run again. Appending may go on during maintenance; compact and erase one at a time.
+simply run again. Appending may go on while files are merged, but not while viewers are erased: an append that began before
+would bring them back. Compact and erase one at a time.
 
 Nothing is deleted here. Folders that a log file took out stay where they are, unread, until whoever runs the storage
 removes them: ``replaced_folders`` lists them. To complete an erasure, remove them soon.
