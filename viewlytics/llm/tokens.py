@@ -20,9 +20,9 @@ from tokenizers import Tokenizer
 
 LETTER, DIGIT, SPACE, OTHER = 1, 2, 3, 4
 # A text is worked on in stretches of about this many characters, which bounds memory for texts of any length.
-STRETCH = 1 << 20
+STRETCH = 1 << 18
 # Remembered words per worker, about 45 bytes each; the memory is emptied when full.
-MEMORY = 1 << 21
+MEMORY = 1 << 20
 _SLOTS = MEMORY * 2
 # Between two letters a lone space always starts a word, so a text may be cut there.
 _CUT = re.compile("(?<=[A-Za-z]) (?=[A-Za-z])")
