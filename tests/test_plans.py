@@ -43,6 +43,15 @@ def test_json_export_refuses_an_existing_path(spark, scratch, data_dir):
     assert back.where(F.col("eventDate").isNull()).count() > 0
 
 
+def test_json_export_takes_little_space(spark, scratch, data_dir):
+    events = table(spark, f"{data_dir}/sf0.01")
+    tables.export_json(events, f"{scratch}/x")
+    files = glob.glob(f"{scratch}/x/*/*.json*")
+    text = spark.read.text(f"{scratch}/x").agg(F.sum(F.octet_length("value"))).first()[0]
+    assert files and sum(map(os.path.getsize, files)) < text / 3
+    assert spark.read.text(f"{scratch}/x").count() == events.count()
+
+
 def test_csv_report_trims_quotes_and_replaces(spark, scratch):
     report = spark.createDataFrame([("Fig ", 3), ("a, b ", 2), (None, 1), ('say "hi"', 0)],
                                    "realtitle string, totalLengthOfVideoWatched bigint")
