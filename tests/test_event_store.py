@@ -1,12 +1,13 @@
 """The event store: appends, merging, erasure and new fields across sessions and stops."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewlytics.plans import event_store
+from viewlytics.plans import event_store, tables
 
 DDL = "userId string, timestamp string, sentAt string, event string, n int"
 
@@ -30,6 +31,18 @@ def fill(spark, store):
     event_store.append(events(spark, "2025-05-02", ["b"], "x/y=1 %+é"), store, "events")
 
 
+def test_a_day_is_read_without_the_others(spark, scratch):
+    landed = [events(spark, f"2025-05-0{d}", ["a", None, "a"]).withColumn("landing_date", F.lit(f"2025-05-0{d}").cast("date"))
+              .withColumn("source_file", F.lit("f")) for d in (1, 2, 3)]
+    rows = landed[0].unionByName(landed[1]).unionByName(landed[2])
+    tables.split_days(rows, f"{scratch}/days")
+    for day, want in zip((1, 2, 3), landed):
+        found = tables.read_day(spark.newSession(), f"{scratch}/days", rows.schema, date(2025, 5, day))
+        assert found.columns == rows.columns
+        assert Counter(map(tuple, found.collect())) == Counter(map(tuple, want.collect()))
+        assert all(f"landing_date=2025-05-0{day}/" in file for file in found.inputFiles())
+
+
 def test_compaction_changes_files_only(spark, scratch):
     fill(spark, scratch)
     before = held(spark, scratch)
