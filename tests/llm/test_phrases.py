@@ -47,6 +47,16 @@ def test_phrases_equal_a_plain_count(spark, rows):
     assert sorted(map(tuple, found.collect())) == plain(rows, 8, 40)
 
 
+def test_phrases_of_common_words_are_counted_only_where_they_may_rank(spark, monkeypatch):
+    """60 pairs of seldom words fill the list of one language; the other has only phrases of common words."""
+    made = [(f"x{i} y{i}. of the b of the b", "en") for i in range(60)] * 9 + [("a b c", "xx")] * 500
+    counted, edges = [], phrases._edges
+    monkeypatch.setattr(phrases, "_edges", lambda *given: counted.append(edges(*given)) or counted[-1])
+    found = phrases.find_phrases(spark.createDataFrame(made, "text string, lang string"), least=8, top=40)
+    assert sorted(map(tuple, found.collect())) == plain(made, 8, 40)
+    assert {r.phrase[0] for c in counted for r in c.where("lang = 'en' and words > 0").collect()} == {"x", "y"}
+
+
 def test_texts_longer_than_a_stretch(spark, rows, monkeypatch):
     """Stretches of 50 bytes cut most texts, and some pieces are longer than that."""
     monkeypatch.setattr(phrases, "STRETCH", 50)
